@@ -83,12 +83,21 @@ WHERE kind = 'address' AND regexp_matches(line, '(?s)^([0-9]+) (.+)$')
 """
 
 
+def _with(ctes: str, sql: str) -> str:
+    body = sql.strip()
+    if body.upper().startswith("WITH "):
+        return f"WITH {ctes}, {body[5:]}"
+    return f"WITH {ctes} {body}"
+
+
 def with_edges(sql: str) -> str:
-    return f"WITH edges AS ({EDGE_PAIRS_SQL}) {sql}"
+    """``sql`` over ``edges``: the parsed (child, parent) rows of edge_lines."""
+    return _with(f"edges AS ({EDGE_PAIRS_SQL})", sql)
 
 
 def with_factories_addresses(sql: str) -> str:
-    return f"WITH factories AS ({FACTORIES_SQL}), addresses AS ({ADDRESSES_SQL}) {sql}"
+    """``sql`` over ``factories`` and ``addresses``: the parsed records of mixed_lines."""
+    return _with(f"factories AS ({FACTORIES_SQL}), addresses AS ({ADDRESSES_SQL})", sql)
 
 
 # ------------------------------------------------------------------ report SQL
