@@ -2,19 +2,22 @@
 
 All traversals are semi-naive: each round joins only the pairs found in the previous round (the
 frontier) to the edge list, removes pairs already known, and stops when nothing new appears. The
-number of rounds is the longest shortest path, not the data size. Every round is checkpointed to
-the shared checkpoint folder, so plans stay short and a lost executor re-reads the last round.
+number of rounds is the longest shortest path, not the data size. Every round is written as a
+table in the shared checkpoint folder, so plans stay short and a lost executor re-reads the last
+round.
 Frontier-to-edge joins go through ``salted_join``, because a hub node is the join key of a large
 share of the frontier.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linesmith.operators.skew import salted_join
-from linesmith.session import checkpoint_root
+from linesmith.session import checkpoint_root, remove_scratch, scratch_path
 
 # Safety stop for traversals; a family graph is far shallower.
 MAX_ROUNDS = 10_000
@@ -26,30 +29,54 @@ def _edge_set(edges: DataFrame, child: str, parent: str) -> DataFrame:
             .select(F.col(child).alias("_ls_c"), F.col(parent).alias("_ls_p")).distinct())
 
 
-def _save(df: DataFrame) -> DataFrame:
-    return df.checkpoint(eager=True)
+def _save(df: DataFrame) -> tuple[DataFrame, str]:
+    """Materialise a round as a parquet table in the checkpoint folder and read it back.
 
+    ``checkpoint()`` would keep the size estimate of the plan it replaces; over many rounds of
+    joins those estimates multiply until they overflow. A written table starts from its real size.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, "graph-round")
+    df.write.parquet(path)
+    return spark.read.parquet(path), path
 
-def ancestor_closure(edges: DataFrame, child: str = "child", parent: str = "parent") -> DataFrame:
-    """Every (node, ancestor) reachable by one or more edges, with the fewest edges between."""
-    checkpoint_root(edges.sparkSession)
-    e = _save(_edge_set(edges, child, parent))
-    known = _save(e.select(F.col("_ls_c").alias("node"), F.col("_ls_p").alias("ancestor"),
-                           F.lit(1).alias("generations")))
-    frontier = known
-    gen = 1
-    while gen < MAX_ROUNDS:
-        gen += 1
-        step = salted_join(frontier.select("node", F.col("ancestor").alias("_ls_mid")), e,
-                           [("_ls_mid", "_ls_c")])
-        found = step.select("node", F.col("_ls_p").alias("ancestor")).distinct()
-        fresh = _save(found.join(known, ["node", "ancestor"], "left_anti")
-                      .withColumn("generations", F.lit(gen)))
+
+def _union(parts: list[DataFrame]) -> DataFrame:
+    return reduce(lambda a, b: a.unionByName(b), parts)
+
+
+def _expand(seed: DataFrame, step, key: list[str]) -> DataFrame:
+    """Semi-naive fixpoint: rounds of ``step(frontier)`` minus everything known, until empty.
+
+    Each round's new rows are written once as their own table; the result is the union of those
+    tables, so known rows are never rewritten.
+    """
+    frontier, _ = _save(seed)
+    parts = [frontier]
+    for round_no in range(2, MAX_ROUNDS):
+        found = step(frontier, round_no)
+        fresh, _ = _save(found.join(_union(parts).select(*key), key, "left_anti"))
         if fresh.isEmpty():
             break
-        known = _save(known.unionByName(fresh))
+        parts.append(fresh)
         frontier = fresh
-    return known
+    return _union(parts)
+
+
+def ancestor_closure(edges: DataFrame, child: str = "child", parent: str = "parent") -> DataFrame:
+    """Every (node, ancestor) reachable by one or more edges, with the fewest edges between."""
+    checkpoint_root(edges.sparkSession)
+    e, _ = _save(_edge_set(edges, child, parent))
+
+    def step(frontier: DataFrame, gen: int) -> DataFrame:
+        joined = salted_join(frontier.select("node", F.col("ancestor").alias("_ls_mid")), e,
+                             [("_ls_mid", "_ls_c")])
+        return (joined.select("node", F.col("_ls_p").alias("ancestor")).distinct()
+                .withColumn("generations", F.lit(gen)))
+
+    seed = e.select(F.col("_ls_c").alias("node"), F.col("_ls_p").alias("ancestor"),
+                    F.lit(1).alias("generations"))
+    return _expand(seed, step, ["node", "ancestor"])
 
 
 def cycle_members(edges: DataFrame, child: str = "child", parent: str = "parent") -> DataFrame:
@@ -73,22 +100,18 @@ def root_ancestors(edges: DataFrame, child: str = "child", parent: str = "parent
     end in a founder are ever built, not the whole ancestor closure.
     """
     checkpoint_root(edges.sparkSession)
-    e = _save(_edge_set(edges, child, parent))
+    e, _ = _save(_edge_set(edges, child, parent))
     roots = _roots(e)
+
+    def step(frontier: DataFrame, _: int) -> DataFrame:
+        joined = salted_join(e, frontier.select(F.col("node").alias("_ls_x"), "root"),
+                             [("_ls_p", "_ls_x")])
+        return joined.select(F.col("_ls_c").alias("node"), "root").distinct()
+
     # Children of a root hold that root.
-    known = _save(salted_join(e, roots, [("_ls_p", "_ls_n")], how="left_semi")
-                  .select(F.col("_ls_c").alias("node"), F.col("_ls_p").alias("root")))
-    frontier = known
-    for _ in range(MAX_ROUNDS):
-        step = salted_join(e, frontier.select(F.col("node").alias("_ls_x"), "root"),
-                           [("_ls_p", "_ls_x")])
-        found = step.select(F.col("_ls_c").alias("node"), "root").distinct()
-        fresh = _save(found.join(known, ["node", "root"], "left_anti"))
-        if fresh.isEmpty():
-            break
-        known = _save(known.unionByName(fresh))
-        frontier = fresh
-    return known
+    seed = (salted_join(e, roots, [("_ls_p", "_ls_n")], how="left_semi")
+            .select(F.col("_ls_c").alias("node"), F.col("_ls_p").alias("root")))
+    return _expand(seed, step, ["node", "root"])
 
 
 def generation_depth(edges: DataFrame, child: str = "child", parent: str = "parent") -> DataFrame:
@@ -97,22 +120,18 @@ def generation_depth(edges: DataFrame, child: str = "child", parent: str = "pare
     A breadth-first search down from the founders: each node is settled once, at its depth.
     """
     checkpoint_root(edges.sparkSession)
-    e = _save(_edge_set(edges, child, parent))
+    e, _ = _save(_edge_set(edges, child, parent))
     nodes = (e.select(F.col("_ls_c").alias("node"))
              .unionByName(e.select(F.col("_ls_p").alias("node"))).distinct())
-    settled = _save(_roots(e).select(F.col("_ls_n").alias("node"), F.lit(0).alias("depth")))
-    frontier = settled
-    depth = 0
-    while depth < MAX_ROUNDS:
-        depth += 1
-        step = salted_join(e, frontier.select(F.col("node").alias("_ls_x")),
-                           [("_ls_p", "_ls_x")])
-        found = step.select(F.col("_ls_c").alias("node")).distinct()
-        fresh = _save(found.join(settled, "node", "left_anti").withColumn("depth", F.lit(depth)))
-        if fresh.isEmpty():
-            break
-        settled = _save(settled.unionByName(fresh))
-        frontier = fresh
+
+    def step(frontier: DataFrame, round_no: int) -> DataFrame:
+        joined = salted_join(e, frontier.select(F.col("node").alias("_ls_x")),
+                             [("_ls_p", "_ls_x")])
+        return (joined.select(F.col("_ls_c").alias("node")).distinct()
+                .withColumn("depth", F.lit(round_no - 1)))
+
+    seed = _roots(e).select(F.col("_ls_n").alias("node"), F.lit(0).alias("depth"))
+    settled = _expand(seed, step, ["node"])
     return nodes.join(settled, "node", "left").select("node", F.col("depth").cast("int"))
 
 
@@ -122,28 +141,34 @@ def family_components(edges: DataFrame, child: str = "child", parent: str = "par
     Minimum-label propagation: every node starts with its own text; each round, nodes whose label
     dropped send it to their neighbours, who keep the smallest label seen.
     """
-    checkpoint_root(edges.sparkSession)
+    spark = edges.sparkSession
+    checkpoint_root(spark)
     e = _edge_set(edges, child, parent)
-    adjacency = _save(
+    adjacency, _ = _save(
         e.select(F.col("_ls_c").alias("_ls_u"), F.col("_ls_p").alias("_ls_v"))
         .unionByName(e.select(F.col("_ls_p").alias("_ls_u"), F.col("_ls_c").alias("_ls_v")))
         .where(F.col("_ls_u") != F.col("_ls_v")).distinct())
-    labels = _save(adjacency.select(F.col("_ls_u").alias("node"))
-                   .unionByName(e.select(F.col("_ls_c").alias("node")))
-                   .distinct().withColumn("component", F.col("node")))
-    changed = labels
+    labels, labels_path = _save(adjacency.select(F.col("_ls_u").alias("node"))
+                                .unionByName(e.select(F.col("_ls_c").alias("node")))
+                                .distinct().withColumn("component", F.col("node")))
+    changed, changed_path = labels, None
     for _ in range(MAX_ROUNDS):
         messages = salted_join(adjacency, changed.select(F.col("node").alias("_ls_x"),
                                                          F.col("component").alias("_ls_l")),
                                [("_ls_u", "_ls_x")])
         best = messages.groupBy(F.col("_ls_v").alias("node")).agg(F.min("_ls_l").alias("_ls_m"))
-        improved = _save(labels.join(best, "node")
-                         .where(F.col("_ls_m") < F.col("component"))
-                         .select("node", F.col("_ls_m").alias("component")))
+        improved, improved_path = _save(labels.join(best, "node")
+                                        .where(F.col("_ls_m") < F.col("component"))
+                                        .select("node", F.col("_ls_m").alias("component")))
         if improved.isEmpty():
             break
-        labels = _save(labels.join(improved.withColumnRenamed("component", "_ls_new"), "node",
-                                   "left")
-                       .select("node", F.coalesce("_ls_new", "component").alias("component")))
-        changed = improved
+        updated = labels.join(improved.withColumnRenamed("component", "_ls_new"), "node", "left")
+        new_labels, new_path = _save(updated.select(
+            "node", F.coalesce("_ls_new", "component").alias("component")))
+        # The superseded label table and the previous round's changes were written by this call.
+        remove_scratch(spark, labels_path)
+        if changed_path:
+            remove_scratch(spark, changed_path)
+        labels, labels_path = new_labels, new_path
+        changed, changed_path = improved, improved_path
     return labels

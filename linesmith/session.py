@@ -68,3 +68,15 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 def shuffle_partitions(spark: SparkSession) -> int:
     """The configured number of shuffle partitions, the default width of range exchanges."""
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+
+
+def remove_scratch(spark: SparkSession, path: str) -> None:
+    """Delete a folder this package created under the checkpoint folder (and nothing else)."""
+    root = checkpoint_root(spark)
+    name = path.rstrip("/").rsplit("/", 1)[-1]
+    if not path.startswith(root + "/") or not name.startswith("linesmith-"):
+        raise ValueError(f"refusing to delete {path!r}: not a scratch folder of this package")
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.delete(hadoop_path, True)
