@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from linesmith.operators.parsing import WEATHER_LAYOUT, parse_fixed_width
 
-# Reference SQL (DuckDB) over the raw line tables, stating what the aggregates return.
+# DuckDB SQL over the raw line tables, stating what the aggregates return.
 DISTINCT_LINES_SQL = "SELECT DISTINCT line FROM access_lines"
 
 MAX_BY_KEY_SQL = """

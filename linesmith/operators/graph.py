@@ -16,7 +16,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linesmith.operators.skew import salted_join
+from linesmith.operators.skew import hot_keys, salted_join
 from linesmith.session import checkpoint_root, remove_scratch, scratch_path
 
 # Safety stop for traversals; a family graph is far shallower.
@@ -45,18 +45,23 @@ def _union(parts: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), parts)
 
 
-def _expand(seed: DataFrame, step, key: list[str]) -> DataFrame:
-    """Semi-naive fixpoint: rounds of ``step(frontier)`` minus everything known, until empty.
+def _expand(seed: DataFrame, step, key: list[str], join_key: str) -> DataFrame:
+    """Semi-naive fixpoint: rounds of ``step(frontier, round_no, hot)`` minus all known rows.
 
     Each round's new rows are written once as their own table; the result is the union of those
-    tables, so known rows are never rewritten.
+    tables, so known rows are never rewritten. One job per round counts the new rows and finds the
+    frontier's hot ``join_key`` values for the next round's salted join.
     """
     frontier, _ = _save(seed)
+    hot, total = hot_keys(frontier, [join_key], with_total=True)
     parts = [frontier]
-    for round_no in range(2, MAX_ROUNDS):
-        found = step(frontier, round_no)
+    round_no = 1
+    while total and round_no < MAX_ROUNDS:
+        round_no += 1
+        found = step(frontier, round_no, hot)
         fresh, _ = _save(found.join(_union(parts).select(*key), key, "left_anti"))
-        if fresh.isEmpty():
+        hot, total = hot_keys(fresh, [join_key], with_total=True)
+        if not total:
             break
         parts.append(fresh)
         frontier = fresh
@@ -67,16 +72,17 @@ def ancestor_closure(edges: DataFrame, child: str = "child", parent: str = "pare
     """Every (node, ancestor) reachable by one or more edges, with the fewest edges between."""
     checkpoint_root(edges.sparkSession)
     e, _ = _save(_edge_set(edges, child, parent))
+    e_hot = hot_keys(e, ["_ls_c"])
 
-    def step(frontier: DataFrame, gen: int) -> DataFrame:
+    def step(frontier: DataFrame, gen: int, hot: list) -> DataFrame:
         joined = salted_join(frontier.select("node", F.col("ancestor").alias("_ls_mid")), e,
-                             [("_ls_mid", "_ls_c")])
+                             [("_ls_mid", "_ls_c")], left_hot=hot, right_hot=e_hot)
         return (joined.select("node", F.col("_ls_p").alias("ancestor")).distinct()
                 .withColumn("generations", F.lit(gen)))
 
     seed = e.select(F.col("_ls_c").alias("node"), F.col("_ls_p").alias("ancestor"),
                     F.lit(1).alias("generations"))
-    return _expand(seed, step, ["node", "ancestor"])
+    return _expand(seed, step, ["node", "ancestor"], "ancestor")
 
 
 def cycle_members(edges: DataFrame, child: str = "child", parent: str = "parent") -> DataFrame:
@@ -103,15 +109,17 @@ def root_ancestors(edges: DataFrame, child: str = "child", parent: str = "parent
     e, _ = _save(_edge_set(edges, child, parent))
     roots = _roots(e)
 
-    def step(frontier: DataFrame, _: int) -> DataFrame:
+    e_hot = hot_keys(e, ["_ls_p"])
+
+    def step(frontier: DataFrame, _: int, hot: list) -> DataFrame:
         joined = salted_join(e, frontier.select(F.col("node").alias("_ls_x"), "root"),
-                             [("_ls_p", "_ls_x")])
+                             [("_ls_p", "_ls_x")], left_hot=e_hot, right_hot=hot)
         return joined.select(F.col("_ls_c").alias("node"), "root").distinct()
 
     # Children of a root hold that root.
-    seed = (salted_join(e, roots, [("_ls_p", "_ls_n")], how="left_semi")
+    seed = (salted_join(e, roots, [("_ls_p", "_ls_n")], how="left_semi", left_hot=e_hot)
             .select(F.col("_ls_c").alias("node"), F.col("_ls_p").alias("root")))
-    return _expand(seed, step, ["node", "root"])
+    return _expand(seed, step, ["node", "root"], "node")
 
 
 def generation_depth(edges: DataFrame, child: str = "child", parent: str = "parent") -> DataFrame:
@@ -124,14 +132,16 @@ def generation_depth(edges: DataFrame, child: str = "child", parent: str = "pare
     nodes = (e.select(F.col("_ls_c").alias("node"))
              .unionByName(e.select(F.col("_ls_p").alias("node"))).distinct())
 
-    def step(frontier: DataFrame, round_no: int) -> DataFrame:
+    e_hot = hot_keys(e, ["_ls_p"])
+
+    def step(frontier: DataFrame, round_no: int, hot: list) -> DataFrame:
         joined = salted_join(e, frontier.select(F.col("node").alias("_ls_x")),
-                             [("_ls_p", "_ls_x")])
+                             [("_ls_p", "_ls_x")], left_hot=e_hot, right_hot=hot)
         return (joined.select(F.col("_ls_c").alias("node")).distinct()
                 .withColumn("depth", F.lit(round_no - 1)))
 
     seed = _roots(e).select(F.col("_ls_n").alias("node"), F.lit(0).alias("depth"))
-    settled = _expand(seed, step, ["node"])
+    settled = _expand(seed, step, ["node"], "node")
     return nodes.join(settled, "node", "left").select("node", F.col("depth").cast("int"))
 
 
@@ -151,11 +161,13 @@ def family_components(edges: DataFrame, child: str = "child", parent: str = "par
     labels, labels_path = _save(adjacency.select(F.col("_ls_u").alias("node"))
                                 .unionByName(e.select(F.col("_ls_c").alias("node")))
                                 .distinct().withColumn("component", F.col("node")))
+    adjacency_hot = hot_keys(adjacency, ["_ls_u"])
     changed, changed_path = labels, None
     for _ in range(MAX_ROUNDS):
+        # Labels hold one row per node, so only the adjacency side can carry a hot key.
         messages = salted_join(adjacency, changed.select(F.col("node").alias("_ls_x"),
                                                          F.col("component").alias("_ls_l")),
-                               [("_ls_u", "_ls_x")])
+                               [("_ls_u", "_ls_x")], left_hot=adjacency_hot, right_hot=[])
         best = messages.groupBy(F.col("_ls_v").alias("node")).agg(F.min("_ls_l").alias("_ls_m"))
         improved, improved_path = _save(labels.join(best, "node")
                                         .where(F.col("_ls_m") < F.col("component"))

@@ -47,14 +47,42 @@ def _key_counts(df: DataFrame, keys: list[str], names: list[str], threshold: int
             .where(F.col("_ls_cnt") >= threshold))
 
 
+def hot_keys(df: DataFrame, keys: Sequence[str], threshold: int | None = None,
+             with_total: bool = False):
+    """Keys of ``df`` held by at least ``threshold`` rows, as ``[(key_tuple, count), ...]``.
+
+    At most ``max_hot_keys + 1`` keys reach the driver (more means "too many to broadcast").
+    With ``with_total`` the row count comes back from the same job: ``(hot, total)``.
+    """
+    spark = df.sparkSession
+    threshold = threshold or hot_rows(spark)
+    keys = list(keys)
+    names = [f"_ls_k{i}" for i in range(len(keys))]
+    counts = _key_counts(df, keys, names, 1 if with_total else threshold)
+    limit = _max_hot_keys(spark) + 1
+    if with_total:
+        hot_struct = F.struct(*[F.col(n) for n in names], F.col("_ls_cnt"))
+        row = counts.agg(
+            F.coalesce(F.sum("_ls_cnt"), F.lit(0)).alias("total"),
+            F.slice(F.filter(F.collect_list(F.when(F.col("_ls_cnt") >= threshold, hot_struct)),
+                             lambda x: x.isNotNull()), 1, limit).alias("hot")).first()
+        hot = [(tuple(h[n] for n in names), h["_ls_cnt"]) for h in row["hot"]]
+        return hot, row["total"]
+    return [(tuple(r[n] for n in names), r["_ls_cnt"]) for r in counts.limit(limit).collect()]
+
+
 def salted_join(left: DataFrame, right: DataFrame, on: Sequence[tuple[str, str]],
-                how: str = "inner", threshold: int | None = None) -> DataFrame:
+                how: str = "inner", threshold: int | None = None,
+                left_hot: list | None = None, right_hot: list | None = None) -> DataFrame:
     """Equi-join ``left`` and ``right`` on column pairs ``on``, splitting hot keys.
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. Column names of the two sides
     must not overlap (rename first), except that only ``left`` columns are returned for semi and
     anti joins. For ``inner`` both sides of a hot key may be split (a grid of salts); for the
     others only the left side is split and the right side copied, which keeps left rows unique.
+
+    ``left_hot`` / ``right_hot`` take hot keys found earlier with ``hot_keys`` (for a side that is
+    reused, or ``[]`` for a side never to split); otherwise they are counted here.
     """
     spark = left.sparkSession
     threshold = threshold or hot_rows(spark)
@@ -62,16 +90,23 @@ def salted_join(left: DataFrame, right: DataFrame, on: Sequence[tuple[str, str]]
     rkeys = [rk for _, rk in on]
     names = [f"_ls_k{i}" for i in range(len(on))]
 
-    hot_left = _key_counts(left, lkeys, names, threshold).withColumnRenamed("_ls_cnt", "_ls_l")
-    if how == "inner":
-        hot_right = _key_counts(right, rkeys, names, threshold).withColumnRenamed("_ls_cnt", "_ls_r")
-        hot = hot_left.join(hot_right, names, "full_outer")
-    else:
-        hot = hot_left.withColumn("_ls_r", F.lit(None).cast("long"))
-    hot_rows_found = hot.limit(_max_hot_keys(spark) + 1).collect()
+    if left_hot is None:
+        left_hot = hot_keys(left, lkeys, threshold)
+    if how != "inner":
+        right_hot = []
+    elif right_hot is None:
+        right_hot = hot_keys(right, rkeys, threshold)
+    merged: dict[tuple, list] = {}
+    for key, cnt in left_hot:
+        merged.setdefault(key, [None, None])[0] = cnt
+    for key, cnt in right_hot:
+        merged.setdefault(key, [None, None])[1] = cnt
+    too_many = (len(left_hot) > _max_hot_keys(spark) or len(right_hot) > _max_hot_keys(spark))
+    hot_rows_found = [{**dict(zip(names, key)), "_ls_l": l, "_ls_r": r}
+                      for key, (l, r) in merged.items()]
 
     cond = [left[lk] == right[rk] for lk, rk in on]
-    if not hot_rows_found or len(hot_rows_found) > _max_hot_keys(spark):
+    if not hot_rows_found or too_many:
         # No hot key, or too many to broadcast: plain join, left to adaptive skew handling.
         return left.join(right, cond, how)
 

@@ -19,7 +19,12 @@ from linesmith.operators import joins, ordering, parsing, timing
 from linesmith.operators.filters import drop_header_by_field, is_header_by_marker
 from linesmith.session import scratch_path
 from linesmith.sources.tables import read_table
-from linesmith.sources.text import read_lines_with_origin, write_tsv_header, write_tsv_sorted
+from linesmith.sources.text import (
+    read_lines_with_origin,
+    write_tsv_header,
+    write_tsv_in_position_order,
+    write_tsv_sorted,
+)
 
 GRANDPARENT_HEADER = ("grandChild", "grandparent")
 FACTORY_ADDRESS_HEADER = ("factoryname", "addressname")
@@ -50,8 +55,8 @@ def dedup_access_log(spark: SparkSession, input_dir: str, output_dir: str) -> Da
     lines = read_lines_with_origin(spark, input_dir).select("line")
     ranked = ordering.sort_by_text_key(agg.distinct_lines(lines), "line")
     ranked = ranked.checkpoint(eager=True)
-    write_tsv_sorted(ranked.withColumn("value", F.lit("")), output_dir, ["position"],
-                     cols=["line", "value"])
+    write_tsv_in_position_order(ranked.withColumn("value", F.lit("")), output_dir,
+                                cols=["line", "value"])
     return ranked
 
 
@@ -92,7 +97,7 @@ def integer_sort(spark: SparkSession, input_dir: str, output_dir: str,
                 quarantine_dir or _default_quarantine(output_dir))
     values = parsing.parse_ints(lines)
     ranked = ordering.sort_values(values, "value").checkpoint(eager=True)
-    write_tsv_sorted(ranked, output_dir, ["position"], cols=["label", "value"])
+    write_tsv_in_position_order(ranked, output_dir, cols=["label", "value"])
     return ranked
 
 

@@ -96,3 +96,15 @@ def test_repeated_edges_act_once(spark):
     df = spark.createDataFrame([("a", "b"), ("a", "b"), ("b", "c")], "child string, parent string")
     got = sorted((r.node, r.ancestor, r.generations) for r in graph.ancestor_closure(df).collect())
     assert got == [("a", "b", 1), ("a", "c", 2), ("b", "c", 1)]
+
+
+def test_hub_nodes_split_by_salting(spark):
+    from linesmith.operators.skew import HOT_ROWS_CONF
+    edges = {(f"kid{i}", "hub") for i in range(40)} | {("hub", "g1"), ("hub", "g2"),
+                                                       ("g1", "root"), ("kid3", "kid4"),
+                                                       ("g2", "hub")}
+    spark.conf.set(HOT_ROWS_CONF, "3")
+    try:
+        _check(spark, edges)
+    finally:
+        spark.conf.unset(HOT_ROWS_CONF)

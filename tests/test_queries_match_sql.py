@@ -1,4 +1,4 @@
-"""Each report over the named tables equals its DuckDB reference SQL, as a bag of rows.
+"""Each report over the named tables equals its DuckDB SQL, as a bag of rows.
 
 Runs at sf0.01 and on the small table copy with NULLs, repeated rows and repeated keys.
 """
@@ -71,7 +71,7 @@ CASES = {
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_query_matches_reference_sql(spark, name, scale):
+def test_query_matches_duckdb_sql(spark, name, scale):
     fn, sql = CASES[name]
     folder = data_dir(scale)
     df = fn(spark, folder)

@@ -89,3 +89,14 @@ def test_integer_sort_job_writes_ordered_parts(spark):
     assert lines == ["0\t-7", "0\t-7", "0\t2", "0\t2", "0\t3", "0\t7", "0\t10"]
     rejects = sorted(r.reason for r in spark.read.parquet(out + "-rejects").collect())
     assert rejects == ["not_integer", "not_integer", "out_of_range"]
+
+
+def test_numbered_rows_written_in_order_without_resort(spark):
+    from linesmith.operators.ordering import number_rows
+    from linesmith.sources.text import write_tsv_in_position_order
+    out = os.path.join(tempfile.mkdtemp(prefix="linesmith-out-"), "tsv")
+    df = spark.range(5000).select(((F.col("id") * 7919) % 5000).alias("v"))
+    write_tsv_in_position_order(number_rows(df, "v", partitions=6), out, cols=["v"])
+    assert len([p for p in os.listdir(out) if p.startswith("part-")]) > 1
+    back = [int(r.line) for r in read_written_lines(spark, out).orderBy("position").collect()]
+    assert back == list(range(5000))
