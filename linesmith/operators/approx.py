@@ -78,7 +78,8 @@ def heavy_hitters(df: DataFrame, value: str, min_share: float = 0.01,
     summary_schema = T.StructType([T.StructField(value, field.dataType, True),
                                    T.StructField("_ls_c", T.LongType(), False)])
     partial = src.mapInPandas(_misra_gries(capacity, value), summary_schema)
-    merged = partial.groupBy(value).agg(F.sum("_ls_c").alias("_ls_c"))
+    # At most partitions * capacity rows; materialised once so the Python pass runs once.
+    merged = partial.groupBy(value).agg(F.sum("_ls_c").alias("_ls_c")).checkpoint(eager=True)
     # Two scalars reach the driver: the row count and the (capacity + 1)-th largest merged
     # count, a top-k read of a table with at most partitions * capacity rows.
     n = src.count()

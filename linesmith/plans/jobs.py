@@ -5,8 +5,8 @@ Each job takes its input and output paths as arguments, fails if the output fold
 Malformed input lines go to a quarantine table (parquet) with their file and text rather than
 being silently lost; ``on_error="fail"`` stops at the first one instead.
 
-Results that are both written and returned are checkpointed first, so the heavy part of the plan
-runs once.
+Results that are both written and returned are checkpointed first (numbered results already are,
+inside ``position_rows``), so the heavy part of the plan runs once.
 """
 
 from __future__ import annotations
@@ -53,8 +53,8 @@ def dedup_access_log(spark: SparkSession, input_dir: str, output_dir: str) -> Da
     Returns ``(position, line)``: the 1-based byte-order rank of each distinct line.
     """
     lines = read_lines_with_origin(spark, input_dir).select("line")
+    # Numbering checkpoints its range layout, so writing and returning reuse it.
     ranked = ordering.sort_by_text_key(agg.distinct_lines(lines), "line")
-    ranked = ranked.checkpoint(eager=True)
     write_tsv_in_position_order(ranked.withColumn("value", F.lit("")), output_dir,
                                 cols=["line", "value"])
     return ranked
@@ -96,7 +96,7 @@ def integer_sort(spark: SparkSession, input_dir: str, output_dir: str,
     _quarantine(parsing.int_line_rejects(lines).drop("row_id"),
                 quarantine_dir or _default_quarantine(output_dir))
     values = parsing.parse_ints(lines)
-    ranked = ordering.sort_values(values, "value").checkpoint(eager=True)
+    ranked = ordering.sort_values(values, "value")
     write_tsv_in_position_order(ranked, output_dir, cols=["label", "value"])
     return ranked
 
