@@ -83,7 +83,12 @@ def _release_bucket(key: tuple, batches: Iterator[pd.DataFrame],
 
 
 def delayed_release(items: DataFrame, lateness_ms: int = 0, buckets: int | None = None) -> DataFrame:
-    """Streaming release of items: each emitted once when its due time falls below the watermark."""
+    """Streaming release of items: each emitted once when its due time falls below the watermark.
+
+    ``buckets`` sets how finely pending items are spread over state rows (default: 8 per shuffle
+    partition). A bucket's pending list is rewritten whenever it receives items or a timeout, so
+    size it to roughly the expected pending items divided by a few thousand.
+    """
     buckets = buckets or 8 * shuffle_partitions(items.sparkSession)
     timed = items.select(*ITEM_COLUMNS).withColumn(
         "_ls_event", F.timestamp_millis(F.col("enqueued_ms")))
@@ -120,7 +125,7 @@ def start_late_item_report(spark: SparkSession, source: str, output: str, checkp
     """Record the rows the release drops as late, with the watermark that rejected them.
 
     A second query over the same source replays the watermark rule: per micro-batch it stores the
-    batch's largest ``enqueued_ms`` (in ``<output>/_watermarks``, one partition per batch id) and
+    batch's largest ``enqueued_ms`` (in ``<output>-watermarks``, one partition per batch id) and
     flags rows at or before the running maximum of earlier batches minus ``lateness_ms``. Both
     writes replace their batch's partition, so a replayed batch after a restart writes the same
     rows again instead of adding them.
