@@ -149,38 +149,37 @@ def family_components(edges: DataFrame, child: str = "child", parent: str = "par
     """Connected groups of the undirected graph: each node with the smallest node text in it.
 
     Minimum-label propagation: every node starts with its own text; each round, nodes whose label
-    dropped send it to their neighbours, who keep the smallest label seen.
+    dropped in the previous round send it to their neighbours, who keep the smallest label seen.
+    Each round writes one table: every node's label and whether it just dropped.
     """
     spark = edges.sparkSession
     checkpoint_root(spark)
     e = _edge_set(edges, child, parent)
-    adjacency, _ = _save(
+    adjacency, adjacency_path = _save(
         e.select(F.col("_ls_c").alias("_ls_u"), F.col("_ls_p").alias("_ls_v"))
         .unionByName(e.select(F.col("_ls_p").alias("_ls_u"), F.col("_ls_c").alias("_ls_v")))
         .where(F.col("_ls_u") != F.col("_ls_v")).distinct())
+    adjacency_hot = hot_keys(adjacency, ["_ls_u"])
     labels, labels_path = _save(adjacency.select(F.col("_ls_u").alias("node"))
                                 .unionByName(e.select(F.col("_ls_c").alias("node")))
-                                .distinct().withColumn("component", F.col("node")))
-    adjacency_hot = hot_keys(adjacency, ["_ls_u"])
-    changed, changed_path = labels, None
+                                .distinct().withColumn("component", F.col("node"))
+                                .withColumn("_ls_changed", F.lit(True)))
     for _ in range(MAX_ROUNDS):
+        changed = labels.where("_ls_changed").select(F.col("node").alias("_ls_x"),
+                                                     F.col("component").alias("_ls_l"))
         # Labels hold one row per node, so only the adjacency side can carry a hot key.
-        messages = salted_join(adjacency, changed.select(F.col("node").alias("_ls_x"),
-                                                         F.col("component").alias("_ls_l")),
-                               [("_ls_u", "_ls_x")], left_hot=adjacency_hot, right_hot=[])
+        messages = salted_join(adjacency, changed, [("_ls_u", "_ls_x")],
+                               left_hot=adjacency_hot, right_hot=[])
         best = messages.groupBy(F.col("_ls_v").alias("node")).agg(F.min("_ls_l").alias("_ls_m"))
-        improved, improved_path = _save(labels.join(best, "node")
-                                        .where(F.col("_ls_m") < F.col("component"))
-                                        .select("node", F.col("_ls_m").alias("component")))
-        if improved.isEmpty():
-            break
-        updated = labels.join(improved.withColumnRenamed("component", "_ls_new"), "node", "left")
-        new_labels, new_path = _save(updated.select(
-            "node", F.coalesce("_ls_new", "component").alias("component")))
-        # The superseded label table and the previous round's changes were written by this call.
+        dropped = F.coalesce(F.col("_ls_m") < F.col("component"), F.lit(False))
+        updated = labels.join(best, "node", "left").select(
+            "node", F.when(dropped, F.col("_ls_m")).otherwise(F.col("component"))
+            .alias("component"), dropped.alias("_ls_changed"))
+        new_labels, new_path = _save(updated)
+        # The superseded label table was written by this call.
         remove_scratch(spark, labels_path)
-        if changed_path:
-            remove_scratch(spark, changed_path)
         labels, labels_path = new_labels, new_path
-        changed, changed_path = improved, improved_path
-    return labels
+        if labels.where("_ls_changed").isEmpty():
+            break
+    remove_scratch(spark, adjacency_path)
+    return labels.select("node", "component")
