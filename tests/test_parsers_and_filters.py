@@ -1,4 +1,7 @@
-"""Hand-built lines, including malformed and odd ones, through the filters and parsers."""
+"""Hand-built lines, including malformed and odd ones, through the filters and parsers.
+
+All lines here are made up for the tests; the malformed ones are malformed on purpose.
+"""
 
 from __future__ import annotations
 

@@ -1,4 +1,7 @@
-"""Reading text folders and writing tab-separated results (one header over many files)."""
+"""Reading text folders and writing tab-separated results (one header over many files).
+
+File contents are made up for the tests, with malformed lines on purpose.
+"""
 
 from __future__ import annotations
 
@@ -100,3 +103,17 @@ def test_numbered_rows_written_in_order_without_resort(spark):
     assert len([p for p in os.listdir(out) if p.startswith("part-")]) > 1
     back = [int(r.line) for r in read_written_lines(spark, out).orderBy("position").collect()]
     assert back == list(range(5000))
+
+
+def test_yearly_max_job_quarantines_or_fails(spark):
+    src = _folder_with({"w/a.txt": b"2000010115\n2000010223\n20000101xx\n200\n",
+                        "w/b.txt": b"2001070131\r\n20010701-3\n"})
+    out = os.path.join(tempfile.mkdtemp(prefix="linesmith-out-"), "y")
+    got = sorted(tuple(r) for r in jobs.yearly_max_temperature(spark, src, out).collect())
+    assert got == [("2000", 23), ("2001", 31)]
+    assert [r.line for r in read_written_lines(spark, out).orderBy("position").collect()] == [
+        "2000\t23", "2001\t31"]
+    rejects = sorted((r.line, r.reason) for r in spark.read.parquet(out + "-rejects").collect())
+    assert rejects == [("200", "short"), ("20000101xx", "bad_temperature")]
+    with pytest.raises(Exception, match="malformed"):
+        jobs.yearly_max_temperature(spark, src, out + "-strict", on_error="fail")
