@@ -6,7 +6,6 @@ All lines here are made up for the tests; the malformed ones are malformed on pu
 from __future__ import annotations
 
 import pytest
-from pyspark.sql.utils import PythonException
 
 from conftest import rows_of
 from linesmith.operators import filters, parsing
