@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections import defaultdict, deque
 
-
 from conftest import data_dir, duck_for
 from linesmith.operators import graph
 from linesmith.plans import queries as q
