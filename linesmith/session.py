@@ -13,8 +13,11 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job in the package relies on: UTC times, adaptive execution with skew handling,
-# and no web UI.
+# streaming state kept in RocksDB on local disk (the distinct-line and edge states grow with the
+# data and would not fit in executor memory), and no web UI.
 DEFAULT_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",

@@ -85,11 +85,11 @@ def _release_bucket(key: tuple, batches: Iterator[pd.DataFrame],
 def delayed_release(items: DataFrame, lateness_ms: int = 0, buckets: int | None = None) -> DataFrame:
     """Streaming release of items: each emitted once when its due time falls below the watermark.
 
-    ``buckets`` sets how finely pending items are spread over state rows (default: 8 per shuffle
+    ``buckets`` sets how finely pending items are spread over state rows (default: 2 per shuffle
     partition). A bucket's pending list is rewritten whenever it receives items or a timeout, so
     size it to roughly the expected pending items divided by a few thousand.
     """
-    buckets = buckets or 8 * shuffle_partitions(items.sparkSession)
+    buckets = buckets or 2 * shuffle_partitions(items.sparkSession)
     timed = items.select(*ITEM_COLUMNS).withColumn(
         "_ls_event", F.timestamp_millis(F.col("enqueued_ms")))
     watermarked = timed.withWatermark("_ls_event", f"{int(lateness_ms)} milliseconds")
