@@ -11,21 +11,29 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linesmith.session import checkpoint_root, shuffle_partitions
 
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row index in its lower 33 bits
+# How the range-partitioned layout is kept: "checkpoint" or "disk" (see ``_ranged``).
+MATERIALIZE_CONF = "linesmith.ordering.materialize"
 
 
 def _ranged(df: DataFrame, keys: list[str], partitions: int | None) -> DataFrame:
     """Range-partition and sort on ``keys`` plus a tie-breaker; tag partition and local row.
 
-    The result is checkpointed to the shared checkpoint folder: the per-partition counts and the
-    numbered rows must see the very same range bounds, and two separately planned range exchanges
-    sample their bounds independently. The checkpoint also cuts the lineage, so a lost executor
-    re-reads the written partitions instead of re-sampling.
+    The result is materialised once: the per-partition counts and the numbered rows must see the
+    very same range bounds, and two separately planned range exchanges sample their bounds
+    independently. ``linesmith.ordering.materialize`` chooses how:
+
+    - ``checkpoint`` (default): written to the shared checkpoint folder, lineage cut; a lost
+      executor re-reads the written partitions.
+    - ``disk``: ``persist(DISK_ONLY)`` on executor disks, no replicated write. A lost block is
+      recomputed through the same shuffle and its fixed range bounds, so rows land in the same
+      partition and sort order again.
     """
     checkpoint_root(df.sparkSession)
     n = partitions or shuffle_partitions(df.sparkSession)
@@ -39,6 +47,13 @@ def _ranged(df: DataFrame, keys: list[str], partitions: int | None) -> DataFrame
         .withColumn("_ls_row",
                     F.monotonically_increasing_id().bitwiseAND(F.lit((1 << _ROW_BITS) - 1)))
     )
+    mode = df.sparkSession.conf.get(MATERIALIZE_CONF, "checkpoint")
+    if mode == "disk":
+        ranged = ranged.persist(StorageLevel.DISK_ONLY)
+        ranged.count()
+        return ranged
+    if mode != "checkpoint":
+        raise ValueError(f"{MATERIALIZE_CONF} must be 'checkpoint' or 'disk', not {mode!r}")
     return ranged.checkpoint(eager=True)
 
 

@@ -54,3 +54,18 @@ def test_text_order_is_byte_order(spark):
                                 ("z",)], "line string")
     got = [r.line for r in number_rows(df, "line").orderBy("position").collect()]
     assert got == ["", "A 1", "a 1", "a 1 ", "b 1", "z", "é"]
+
+
+def test_disk_materialisation_gives_the_same_positions(spark):
+    from linesmith.operators.ordering import MATERIALIZE_CONF
+    df = _skewed(spark, 4000)
+    spark.conf.set(MATERIALIZE_CONF, "disk")
+    try:
+        pdf = position_rows(df, ["value"], ["group"], out="seq", partitions=7).toPandas()
+        flat = number_rows(df, "value", partitions=7).toPandas().sort_values("position")
+    finally:
+        spark.conf.unset(MATERIALIZE_CONF)
+    assert list(flat.position) == list(range(1, len(flat) + 1))
+    assert flat.value.is_monotonic_increasing
+    for _, sub in pdf.groupby("group"):
+        assert sorted(sub.seq) == list(range(1, len(sub) + 1))
