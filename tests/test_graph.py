@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections import defaultdict, deque
 
+import pytest
+
 from conftest import data_dir, duck_for
 from linesmith.operators import graph
 from linesmith.plans import queries as q
@@ -86,8 +88,9 @@ def test_small_family_with_cycles_and_self_loops(spark):
     _check(spark, edges)
 
 
-def test_family_tree_tables(spark):
-    _check(spark, _edges_from_sql(data_dir("sf0.01")))
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_family_tree_tables(spark, scale):
+    _check(spark, _edges_from_sql(data_dir(scale)))
 
 
 def test_repeated_edges_act_once(spark):
