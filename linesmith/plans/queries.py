@@ -195,62 +195,76 @@ def edge_pairs(spark: SparkSession, base: str) -> DataFrame:
 
 
 def parsed_ints(spark: SparkSession, base: str) -> DataFrame:
+    """Valid 32-bit integers of the integer lines; malformed lines dropped."""
     return parsing.parse_ints(_lines(spark, base, "int_lines"))
 
 
 def factories_and_addresses(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
+    """Factory and address records of the mixed lines, headers and malformed lines dropped."""
     return parsing.split_mixed(_lines(spark, base, "mixed_lines"))
 
 
 # ------------------------------------------------------------------ filters and parsers
 
 def non_null_access_lines(spark: SparkSession, base: str) -> DataFrame:
+    """Access log rows without NULL lines (empty lines kept)."""
     return drop_null_lines(_lines(spark, base, "access_lines"))
 
 
 def edge_lines_without_headers(spark: SparkSession, base: str) -> DataFrame:
+    """Edge lines without header rows (first field exactly ``child``) and NULLs."""
     return drop_header_by_field(_lines(spark, base, "edge_lines"))
 
 
 def mixed_lines_without_headers(spark: SparkSession, base: str) -> DataFrame:
+    """Mixed factory/address lines without header rows and NULLs."""
     return drop_header_by_marker(_lines(spark, base, "mixed_lines"))
 
 
 def weather_digits(spark: SparkSession, base: str) -> DataFrame:
+    """One row per digit of characters 5-10 of each valid weather line."""
     return parsing.explode_digits(_lines(spark, base, "weather_lines"))
 
 
 def routed_mixed_lines(spark: SparkSession, base: str) -> DataFrame:
+    """Mixed lines labelled ``address`` or ``factory`` by their first character."""
     return parsing.route_records(mixed_lines_without_headers(spark, base))
 
 
 def factory_records(spark: SparkSession, base: str) -> DataFrame:
+    """Factory records (``name id`` lines) of the mixed input."""
     return factories_and_addresses(spark, base)[0]
 
 
 def address_records(spark: SparkSession, base: str) -> DataFrame:
+    """Address records (``id name`` lines) of the mixed input."""
     return factories_and_addresses(spark, base)[1]
 
 
 def weather_rejects(spark: SparkSession, base: str) -> DataFrame:
+    """Weather lines the fixed-width parser rejects, with reasons."""
     return parsing.weather_line_rejects(_lines(spark, base, "weather_lines"))
 
 
 def int_rejects(spark: SparkSession, base: str) -> DataFrame:
+    """Integer lines the parser rejects, split into malformed text and overflow."""
     return parsing.int_line_rejects(_lines(spark, base, "int_lines"))
 
 
 def edge_rejects(spark: SparkSession, base: str) -> DataFrame:
+    """Edge lines that are neither headers nor child-parent pairs."""
     return parsing.edge_line_rejects(_lines(spark, base, "edge_lines"))
 
 
 def mixed_rejects(spark: SparkSession, base: str) -> DataFrame:
+    """Factory and address lines failing their record form."""
     return parsing.mixed_line_rejects(_lines(spark, base, "mixed_lines"))
 
 
 # ------------------------------------------------------------------ aggregates
 
 def distinct_access_lines(spark: SparkSession, base: str) -> DataFrame:
+    """Each distinct access log line once (NULL counts as one value)."""
     return agg.distinct_lines(_lines(spark, base, "access_lines"))
 
 
@@ -263,34 +277,42 @@ def union_of_odd_and_even_lines(spark: SparkSession, base: str) -> DataFrame:
 
 
 def max_temperature_by_year(spark: SparkSession, base: str) -> DataFrame:
+    """Highest temperature of each year."""
     return agg.max_by_key(weather_readings(spark, base), "year", "temperature")
 
 
 def max_digit_by_year(spark: SparkSession, base: str) -> DataFrame:
+    """Largest digit among characters 5-10 of each year's valid lines."""
     return agg.max_digit_by_key(weather_digits(spark, base))
 
 
 def temperature_list_by_year(spark: SparkSession, base: str) -> DataFrame:
+    """All temperatures of each year as one ascending text list."""
     return agg.list_by_key(weather_readings(spark, base))
 
 
 def access_line_duplicates(spark: SparkSession, base: str) -> DataFrame:
+    """Access log lines held by two or more rows, with row and file counts."""
     return agg.line_duplicate_counts(_lines(spark, base, "access_lines"))
 
 
 def line_file_profile(spark: SparkSession, base: str) -> DataFrame:
+    """Per file of every line table: line, NULL, empty and distinct counts, longest line."""
     return agg.file_line_profile({t: _lines(spark, base, t) for t in LINE_TABLES})
 
 
 def max_temperature_by_year_month(spark: SparkSession, base: str) -> DataFrame:
+    """Highest temperature per year and month."""
     return agg.max_by_year_month(_lines(spark, base, "weather_lines"))
 
 
 def yearly_max_temperature_dates(spark: SparkSession, base: str) -> DataFrame:
+    """For each year, the dates its highest temperature was read, with counts."""
     return agg.yearly_max_dates(_lines(spark, base, "weather_lines"))
 
 
 def ranked_int_values(spark: SparkSession, base: str) -> DataFrame:
+    """Distinct integers with dense rank and multiplicity."""
     return ordering.dense_rank_values(parsed_ints(spark, base))
 
 
@@ -305,16 +327,19 @@ def approx_distinct_lines_per_day(spark: SparkSession, base: str) -> DataFrame:
 
 
 def approx_temperature_quantiles(spark: SparkSession, base: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile temperature per year."""
     return approx.approx_quantiles_per_key(weather_readings(spark, base), "year", "temperature",
                                            [0.5, 0.9, 0.99], accuracy=10_000, out="temperature")
 
 
 def approx_heavy_parents(spark: SparkSession, base: str) -> DataFrame:
+    """Parents holding at least 1 % of all child edges, with count estimates."""
     return approx.heavy_hitters(edge_pairs(spark, base), "parent", min_share=0.01,
                                 capacity=1000, out="count_estimate")
 
 
 def approx_int_deciles(spark: SparkSession, base: str) -> DataFrame:
+    """Approximate deciles of the parsed integers (usable as range cut points)."""
     qs = [round(0.1 * i, 1) for i in range(1, 10)]
     return approx.approx_quantiles_per_key(parsed_ints(spark, base), None, "value", qs,
                                            accuracy=100_000)
@@ -323,14 +348,17 @@ def approx_int_deciles(spark: SparkSession, base: str) -> DataFrame:
 # ------------------------------------------------------------------ ordering
 
 def ordered_ints(spark: SparkSession, base: str) -> DataFrame:
+    """Every parsed integer with its 1-based position in ascending order."""
     return ordering.number_rows(parsed_ints(spark, base), "value").select("position", "value")
 
 
 def sorted_ints(spark: SparkSession, base: str) -> DataFrame:
+    """Parsed integers in ascending order with positions and the constant 0 label."""
     return ordering.sort_values(parsed_ints(spark, base), "value")
 
 
 def ordered_distinct_lines(spark: SparkSession, base: str) -> DataFrame:
+    """Distinct non-NULL access lines with their rank in UTF-8 byte order."""
     lines = agg.distinct_lines(non_null_access_lines(spark, base))
     return ordering.sort_by_text_key(lines, "line")
 
@@ -338,64 +366,78 @@ def ordered_distinct_lines(spark: SparkSession, base: str) -> DataFrame:
 # ------------------------------------------------------------------ joins
 
 def grandchild_pairs(spark: SparkSession, base: str) -> DataFrame:
+    """Every grandchild-grandparent pair (paths of exactly two edges), as a bag."""
     return joins.two_hop_join(edge_pairs(spark, base))
 
 
 def great_grandparent_pairs(spark: SparkSession, base: str) -> DataFrame:
+    """Every descendant-ancestor pair over paths of exactly three edges."""
     return joins.three_hop_join(edge_pairs(spark, base))
 
 
 def paths_by_middle_node(spark: SparkSession, base: str) -> DataFrame:
+    """Per middle node: edges in, edges out and two-edge paths through it."""
     return joins.two_hop_by_middle(edge_pairs(spark, base))
 
 
 def grandchild_counts_by_grandparent(spark: SparkSession, base: str) -> DataFrame:
+    """Per grandparent, the number of distinct grandchildren."""
     return joins.grandchild_counts(edge_pairs(spark, base))
 
 
 def factory_address_names(spark: SparkSession, base: str) -> DataFrame:
+    """Factory and address names joined on the text address id."""
     factories, addresses = factories_and_addresses(spark, base)
     return joins.lookup_join(factories, addresses)
 
 
 def unmatched_factory_records(spark: SparkSession, base: str) -> DataFrame:
+    """Factory records whose address id has no address record."""
     factories, addresses = factories_and_addresses(spark, base)
     return joins.unmatched_factories(factories, addresses)
 
 
 def orphan_address_records(spark: SparkSession, base: str) -> DataFrame:
+    """Address records no factory refers to."""
     factories, addresses = factories_and_addresses(spark, base)
     return joins.orphan_addresses(factories, addresses)
 
 
 def address_join_key_profile(spark: SparkSession, base: str) -> DataFrame:
+    """Per address id: factory rows, address rows and the join rows they make."""
     factories, addresses = factories_and_addresses(spark, base)
     return joins.join_key_profile(factories, addresses)
 
 
 def conflicting_address_ids(spark: SparkSession, base: str) -> DataFrame:
+    """Address ids carrying two or more distinct names."""
     return joins.address_id_conflicts(factories_and_addresses(spark, base)[1])
 
 
 # ------------------------------------------------------------------ graph
 
 def ancestors_of_nodes(spark: SparkSession, base: str) -> DataFrame:
+    """Every (node, ancestor) pair with the fewest generations between them."""
     return graph.ancestor_closure(edge_pairs(spark, base))
 
 
 def founders_of_nodes(spark: SparkSession, base: str) -> DataFrame:
+    """For each node, the founders (parentless ancestors) it descends from."""
     return graph.root_ancestors(edge_pairs(spark, base))
 
 
 def generations_to_founder(spark: SparkSession, base: str) -> DataFrame:
+    """For each node, the fewest generations to a founder (NULL if none)."""
     return graph.generation_depth(edge_pairs(spark, base))
 
 
 def connected_families(spark: SparkSession, base: str) -> DataFrame:
+    """Each node with the smallest node text of its connected group."""
     return graph.family_components(edge_pairs(spark, base))
 
 
 def nodes_in_cycles(spark: SparkSession, base: str) -> DataFrame:
+    """Nodes that are their own ancestors, with the shortest cycle length."""
     return graph.cycle_members(edge_pairs(spark, base))
 
 
@@ -414,26 +456,32 @@ def _schedules(spark: SparkSession, base: str) -> DataFrame:
 
 
 def queue_release_order(spark: SparkSession, base: str) -> DataFrame:
+    """Each queued item's due time and release rank within its queue."""
     return timing.release_order(_items(spark, base))
 
 
 def queue_deadline_flags(spark: SparkSession, base: str) -> DataFrame:
+    """Each queued item flagged released when due by its queue's deadline."""
     return timing.deadline_cutoff(_items(spark, base), _deadlines(spark, base))
 
 
 def queue_release_totals(spark: SparkSession, base: str) -> DataFrame:
+    """Per queue: released and held counts, first and last due time, deadline."""
     return timing.queue_release_summary(_items(spark, base), _deadlines(spark, base))
 
 
 def timer_load_per_second(spark: SparkSession, base: str) -> DataFrame:
+    """Timer runs starting in each second, and how many schedules they come from."""
     return timing.recurrence_load_per_second(_schedules(spark, base))
 
 
 def timer_next_run(spark: SparkSession, base: str, t_ms: int = 1_705_000_000_000) -> DataFrame:
+    """Each schedule's first run at or after ``t_ms``."""
     return timing.next_occurrence_after(_schedules(spark, base), t_ms)
 
 
 def timer_run_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Per schedule: number of runs, first and last run."""
     return timing.schedule_occurrence_counts(_schedules(spark, base))
 
 
