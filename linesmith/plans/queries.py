@@ -460,6 +460,11 @@ def queue_release_order(spark: SparkSession, base: str) -> DataFrame:
     return timing.release_order(_items(spark, base))
 
 
+def redelivered_items(spark: SparkSession, base: str) -> DataFrame:
+    """Items delivered more than once, with their arrival span and whether values changed."""
+    return timing.redeliveries(_items(spark, base))
+
+
 def queue_deadline_flags(spark: SparkSession, base: str) -> DataFrame:
     """Each queued item flagged released when due by its queue's deadline."""
     return timing.deadline_cutoff(_items(spark, base), _deadlines(spark, base))

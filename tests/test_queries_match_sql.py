@@ -58,6 +58,7 @@ CASES = {
     "conflicting_address_ids": (q.conflicting_address_ids,
                                 q.with_factories_addresses(joins.ADDRESS_ID_CONFLICTS_SQL)),
     "queue_release_order": (q.queue_release_order, timing.RELEASE_ORDER_SQL),
+    "redelivered_items": (q.redelivered_items, timing.REDELIVERIES_SQL),
     "queue_deadline_flags": (q.queue_deadline_flags, timing.DEADLINE_CUTOFF_SQL),
     "queue_release_totals": (q.queue_release_totals, timing.QUEUE_RELEASE_SUMMARY_SQL),
     "exam_release": (jobs.exam_release, timing.EXAM_RELEASE_SQL),
