@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from linesmith.session import checkpoint_root, shuffle_partitions
 
@@ -121,3 +122,44 @@ def dense_rank_values(df: DataFrame, value: str = "value",
     ranked = number_rows(counted, value, out="dense_rank", partitions=partitions)
     return ranked.select(value, "dense_rank", "occurrences")
 
+
+
+def _exclusive_cummax(value: str, out: str):
+    """Per partition, in row order: the maximum of ``value`` over the rows before each row."""
+
+    def run(batches):
+        carry = None
+        for pdf in batches:
+            running = pdf[value].cummax()
+            before = running.shift(1)
+            if carry is not None:
+                before = before.fillna(carry).clip(lower=carry)
+            pdf[out] = before.astype("Int64")
+            if len(pdf):
+                last = running.iloc[-1]
+                carry = last if carry is None else max(carry, last)
+            yield pdf
+
+    return run
+
+
+def running_max_before(df: DataFrame, order_by: Sequence[str], value: str, out: str,
+                       partitions: int | None = None) -> DataFrame:
+    """Each row with the maximum ``value`` over all rows before it in ascending ``order_by`` order.
+
+    NULL for the first row. Uses the range layout of ``position_rows``: partition maxima become an
+    exclusive prefix over one row per partition (broadcast), and each partition adds a running
+    maximum over its own sorted rows, computed on Arrow batches.
+    """
+    ranged = _ranged(df, list(order_by), partitions)
+    maxima = ranged.groupBy("_ls_pid").agg(F.max(value).alias("_ls_pmax"))
+    before = Window.orderBy("_ls_pid").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per range partition: a bounded table, safe to broadcast.
+    prefix = maxima.select("_ls_pid", F.max("_ls_pmax").over(before).alias("_ls_prefix"))
+    schema = T.StructType(ranged.schema.fields + [T.StructField("_ls_local", T.LongType())])
+    local = ranged.mapInPandas(_exclusive_cummax(value, "_ls_local"), schema)
+    joined = local.join(F.broadcast(prefix), "_ls_pid", "left")
+    result = F.when(F.col("_ls_prefix").isNull(), F.col("_ls_local")).when(
+        F.col("_ls_local").isNull(), F.col("_ls_prefix")).otherwise(
+        F.greatest("_ls_prefix", "_ls_local"))
+    return joined.select(*df.columns, result.alias(out))

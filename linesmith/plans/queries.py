@@ -465,6 +465,11 @@ def redelivered_items(spark: SparkSession, base: str) -> DataFrame:
     return timing.redeliveries(_items(spark, base))
 
 
+def delivery_lateness_profile(spark: SparkSession, base: str) -> DataFrame:
+    """Deliveries that candidate allowed-lateness values would leave behind the watermark."""
+    return timing.lateness_profile(_items(spark, base))
+
+
 def queue_deadline_flags(spark: SparkSession, base: str) -> DataFrame:
     """Each queued item flagged released when due by its queue's deadline."""
     return timing.deadline_cutoff(_items(spark, base), _deadlines(spark, base))

@@ -69,3 +69,15 @@ def test_disk_materialisation_gives_the_same_positions(spark):
     assert flat.value.is_monotonic_increasing
     for _, sub in pdf.groupby("group"):
         assert sorted(sub.seq) == list(range(1, len(sub) + 1))
+
+
+def test_running_max_before_matches_pandas(spark):
+    from linesmith.operators.ordering import running_max_before
+    df = spark.range(3000).select("id", ((F.col("id") * 7919) % 1009).alias("v"),
+                                  (F.col("id") % 5).alias("k"))
+    got = running_max_before(df, ["k", "id"], "v", "m", partitions=6).toPandas()
+    expect = got.sort_values(["k", "id"])
+    expect = expect.assign(want=expect.v.cummax().shift(1))
+    assert (expect.m.isna() == expect.want.isna()).all()
+    both = expect.dropna(subset=["want"])
+    assert (both.m.astype("int64") == both.want.astype("int64")).all()

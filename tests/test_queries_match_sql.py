@@ -59,6 +59,7 @@ CASES = {
                                 q.with_factories_addresses(joins.ADDRESS_ID_CONFLICTS_SQL)),
     "queue_release_order": (q.queue_release_order, timing.RELEASE_ORDER_SQL),
     "redelivered_items": (q.redelivered_items, timing.REDELIVERIES_SQL),
+    "delivery_lateness_profile": (q.delivery_lateness_profile, timing.LATENESS_PROFILE_SQL),
     "queue_deadline_flags": (q.queue_deadline_flags, timing.DEADLINE_CUTOFF_SQL),
     "queue_release_totals": (q.queue_release_totals, timing.QUEUE_RELEASE_SUMMARY_SQL),
     "exam_release": (jobs.exam_release, timing.EXAM_RELEASE_SQL),
