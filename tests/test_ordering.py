@@ -81,3 +81,19 @@ def test_running_max_before_matches_pandas(spark):
     assert (expect.m.isna() == expect.want.isna()).all()
     both = expect.dropna(subset=["want"])
     assert (both.m.astype("int64") == both.want.astype("int64")).all()
+
+
+def test_empty_and_single_row_inputs(spark):
+    from linesmith.operators.ordering import running_max_before
+    empty = spark.createDataFrame([], "value int, g long")
+    assert number_rows(empty, "value").count() == 0
+    assert position_rows(empty, ["value"], ["g"]).count() == 0
+    assert running_max_before(empty, ["value"], "value", "m").count() == 0
+    one = spark.createDataFrame([(5, 1)], "value int, g long")
+    assert [tuple(r) for r in number_rows(one, "value").collect()] == [(5, 1, 1)]
+    assert [tuple(r) for r in running_max_before(one, ["value"], "value", "m").collect()] == [
+        (5, 1, None)]
+    nulls = spark.createDataFrame([(None, 1), (3, 1), (None, 2)], "value int, g long")
+    got = [tuple(r) for r in position_rows(nulls, ["value"], ["g"], out="seq").collect()]
+    # NULL sorts first within its group.
+    assert sorted(got, key=str) == sorted([(None, 1, 1), (3, 1, 2), (None, 2, 1)], key=str)
