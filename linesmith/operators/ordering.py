@@ -88,7 +88,7 @@ def position_rows(df: DataFrame, order_by: Sequence[str], group_by: Sequence[str
         # exchange stays balanced.
         numbered = ranged.join(firsts, ["_ls_pid", *group_by], "inner").withColumn(
             out, (F.col("_ls_off") + F.col("_ls_row") - F.col("_ls_first") + 1).cast("long"))
-    return numbered.drop("_ls_pid", "_ls_row", "_ls_tie", "_ls_off", "_ls_first")
+    return numbered.select(*[F.col(f"`{c}`") for c in df.columns], out)
 
 
 def number_rows(df: DataFrame, order_by: str | Sequence[str], out: str = "position",
