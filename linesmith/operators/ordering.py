@@ -2,9 +2,10 @@
 
 A bare ``Window.orderBy`` moves every row into one task. ``position_rows`` instead range-partitions
 on the sort key plus a deterministic tie-breaker (so even one dominant value is split over many
-tasks), sorts inside each partition, numbers rows locally and checkpoints that layout. Only a table with one row per range
-partition (or per group crossing a partition boundary) is aggregated and broadcast back; its size is
-bounded by construction, never by the data.
+tasks), sorts inside each partition, numbers rows locally and keeps that layout once. Only a table
+with one row per range partition is aggregated and broadcast back, so its size is bounded by
+construction, never by the data; numbering within groups joins a per-(partition, group) table on
+both keys, which spreads a large group over the partitions it spans.
 """
 
 from __future__ import annotations
