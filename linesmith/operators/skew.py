@@ -34,7 +34,7 @@ def hot_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_ROWS_CONF, str(DEFAULT_HOT_ROWS)))
 
 
-def _max_hot_keys(spark: SparkSession) -> int:
+def max_hot_keys(spark: SparkSession) -> int:
     return int(spark.conf.get(MAX_HOT_KEYS_CONF, str(DEFAULT_MAX_HOT_KEYS)))
 
 
@@ -59,7 +59,7 @@ def hot_keys(df: DataFrame, keys: Sequence[str], threshold: int | None = None,
     keys = list(keys)
     names = [f"_ls_k{i}" for i in range(len(keys))]
     counts = _key_counts(df, keys, names, 1 if with_total else threshold)
-    limit = _max_hot_keys(spark) + 1
+    limit = max_hot_keys(spark) + 1
     if with_total:
         hot_struct = F.struct(*[F.col(n) for n in names], F.col("_ls_cnt"))
         row = counts.agg(
@@ -101,7 +101,7 @@ def salted_join(left: DataFrame, right: DataFrame, on: Sequence[tuple[str, str]]
         merged.setdefault(key, [None, None])[0] = cnt
     for key, cnt in right_hot:
         merged.setdefault(key, [None, None])[1] = cnt
-    too_many = (len(left_hot) > _max_hot_keys(spark) or len(right_hot) > _max_hot_keys(spark))
+    too_many = (len(left_hot) > max_hot_keys(spark) or len(right_hot) > max_hot_keys(spark))
     hot_rows_found = [{**dict(zip(names, key)), "_ls_l": l, "_ls_r": r}
                       for key, (l, r) in merged.items()]
 

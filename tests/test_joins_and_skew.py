@@ -64,3 +64,17 @@ def test_salted_join_keeps_null_keys_out(spark):
                       key=str) == sorted([(None, 1, None, None), ("a", 2, "a", 4)], key=str)
     finally:
         spark.conf.unset(HOT_ROWS_CONF)
+
+
+def test_three_hop_with_hub_salting(spark):
+    rows = ([(f"kid{i}", "hub") for i in range(30)] + [("hub", "g1"), ("hub", "g2"),
+            ("g1", "top"), ("g2", "top"), ("g2", "other")])
+    edges = spark.createDataFrame(rows, "child string, parent string")
+    plain = sorted(rows_of(joins.three_hop_join(edges)))
+    spark.conf.set(HOT_ROWS_CONF, "5")
+    try:
+        salted = sorted(rows_of(joins.three_hop_join(edges)))
+    finally:
+        spark.conf.unset(HOT_ROWS_CONF)
+    assert salted == plain
+    assert len(plain) == 30 * 3
