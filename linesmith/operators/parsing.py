@@ -42,11 +42,19 @@ def _others(df: DataFrame, line: str) -> list[str]:
     return [c for c in df.columns if c != line]
 
 
-def _apply(df: DataFrame, ok: Column, on_error: str, what: str) -> DataFrame:
+def _apply(df: DataFrame, ok: Column, on_error: str, what: str,
+           excused: Column | None = None) -> DataFrame:
+    """Keep rows where ``ok``; in fail mode raise on the first other row.
+
+    ``excused`` marks rows an earlier filter of the caller removes (NULLs, headers, the other
+    record kind). Catalyst may evaluate predicates in another order, so the guard must not fire
+    on them.
+    """
     if on_error == "drop":
         return df.where(ok)
     if on_error == "fail":
-        return df.where(guard(ok, f"malformed {what} line"))
+        allowed = ok if excused is None else (ok | F.coalesce(excused, F.lit(False)))
+        return df.where(guard(allowed, f"malformed {what} line")).where(ok)
     raise ValueError(f"on_error must be 'drop' or 'fail', not {on_error!r}")
 
 
@@ -138,10 +146,11 @@ def int_line_rejects(df: DataFrame, line: str = "line") -> DataFrame:
 
 # ---------------------------------------------------------------- child parent pairs
 
-def parse_pairs(df: DataFrame, on_error: str = "drop", line: str = "line") -> DataFrame:
+def parse_pairs(df: DataFrame, on_error: str = "drop", line: str = "line",
+                excused: Column | None = None) -> DataFrame:
     """Split at the first space: ``child`` before it, ``parent`` all text after it."""
     ok = F.coalesce(F.instr(F.col(line), " ") > 0, F.lit(False))
-    checked = _apply(df, ok, on_error, "edge")
+    checked = _apply(df, ok, on_error, "edge", excused)
     return checked.select(*_others(df, line), first_field(line).alias("child"),
                           after_first(line).alias("parent"))
 
@@ -169,20 +178,22 @@ def route_records(df: DataFrame, line: str = "line") -> DataFrame:
     return df.select(*df.columns, route_kind(line).alias("kind"))
 
 
-def parse_trailing_key(df: DataFrame, on_error: str = "drop", line: str = "line") -> DataFrame:
+def parse_trailing_key(df: DataFrame, on_error: str = "drop", line: str = "line",
+                       excused: Column | None = None) -> DataFrame:
     """``name id`` lines to ``factory_name, address_id``; the id is the final digit run."""
     ok = F.coalesce(F.col(line).rlike(TRAILING_KEY), F.lit(False))
-    checked = _apply(df, ok, on_error, "factory")
+    checked = _apply(df, ok, on_error, "factory", excused)
     keep = [c for c in _others(df, line) if c != "kind"]
     return checked.select(*keep,
                           F.regexp_extract(line, TRAILING_KEY, 1).alias("factory_name"),
                           F.regexp_extract(line, TRAILING_KEY, 2).alias("address_id"))
 
 
-def parse_leading_key(df: DataFrame, on_error: str = "drop", line: str = "line") -> DataFrame:
+def parse_leading_key(df: DataFrame, on_error: str = "drop", line: str = "line",
+                      excused: Column | None = None) -> DataFrame:
     """``id name`` lines to ``address_id, address_name``; the id is the leading digit run."""
     ok = F.coalesce(F.col(line).rlike(LEADING_KEY), F.lit(False))
-    checked = _apply(df, ok, on_error, "address")
+    checked = _apply(df, ok, on_error, "address", excused)
     keep = [c for c in _others(df, line) if c != "kind"]
     return checked.select(*keep,
                           F.regexp_extract(line, LEADING_KEY, 1).alias("address_id"),
@@ -194,8 +205,11 @@ def split_mixed(df: DataFrame, markers=DEFAULT_HEADER_MARKERS, on_error: str = "
     """Headers dropped, lines routed, then parsed: ``(factories, addresses)``."""
     routed = route_records(df.where(F.col(line).isNotNull() & ~is_header_by_marker(line, markers)),
                            line)
-    factories = parse_trailing_key(routed.where(F.col("kind") == "factory"), on_error, line)
-    addresses = parse_leading_key(routed.where(F.col("kind") == "address"), on_error, line)
+    removed = F.col(line).isNull() | is_header_by_marker(line, markers)
+    factories = parse_trailing_key(routed.where(F.col("kind") == "factory"), on_error, line,
+                                   excused=removed | (F.col("kind") != "factory"))
+    addresses = parse_leading_key(routed.where(F.col("kind") == "address"), on_error, line,
+                                  excused=removed | (F.col("kind") != "address"))
     return factories, addresses
 
 

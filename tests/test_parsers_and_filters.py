@@ -100,3 +100,16 @@ def test_header_markers_case_sensitive(spark):
 def test_drop_null_lines_keeps_empty(spark):
     df = lines_df(spark, ["a", None, "", "  ", "a"])
     assert sorted(r.line for r in filters.drop_null_lines(df).collect()) == ["", "  ", "a", "a"]
+
+
+def test_fail_mode_ignores_rows_removed_earlier(spark):
+    # Headers, NULLs and the other record kind are filtered before parsing; fail mode must not
+    # raise on them, only on a malformed record of its own kind.
+    df = lines_df(spark, ["factoryname addressID", None, "North Mill 1", "1 Oslo",
+                          "addreddID addressname"])
+    factories, addresses = parsing.split_mixed(df, on_error="fail")
+    assert [r.factory_name for r in factories.collect()] == ["North Mill"]
+    assert [r.address_name for r in addresses.collect()] == ["Oslo"]
+    bad = lines_df(spark, ["North Mill 1", "no id here"])
+    with pytest.raises(Exception, match="malformed factory"):
+        parsing.split_mixed(bad, on_error="fail")[0].count()
