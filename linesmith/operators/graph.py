@@ -22,6 +22,60 @@ from linesmith.session import checkpoint_root, remove_scratch, scratch_path
 # Safety stop for traversals; a family graph is far shallower.
 MAX_ROUNDS = 10_000
 
+# DuckDB SQL over ``edges`` (the parsed child-parent rows), stating what the traversals return.
+# Recursive CTEs keyed by the pair keep only the shortest generation found so far.
+_EDGE_SET_SQL = "SELECT DISTINCT child, parent FROM edges"
+
+ANCESTOR_CLOSURE_SQL = f"""
+WITH RECURSIVE e AS ({_EDGE_SET_SQL}),
+c(node, ancestor, generations) USING KEY (node, ancestor) AS (
+  SELECT child, parent, 1 FROM e
+  UNION
+  SELECT c.node, e.parent, c.generations + 1
+  FROM c JOIN e ON c.ancestor = e.child
+  LEFT JOIN recurring.c AS r ON r.node = c.node AND r.ancestor = e.parent
+  WHERE r.generations IS NULL OR c.generations + 1 < r.generations)
+SELECT node, ancestor, CAST(generations AS INTEGER) AS generations FROM c
+"""
+
+CYCLE_MEMBERS_SQL = f"""
+SELECT node, generations AS cycle_length FROM ({ANCESTOR_CLOSURE_SQL}) WHERE node = ancestor
+"""
+
+ROOT_ANCESTORS_SQL = f"""
+WITH c AS ({ANCESTOR_CLOSURE_SQL}),
+roots AS (SELECT DISTINCT parent AS n FROM edges
+          WHERE parent NOT IN (SELECT child FROM edges))
+SELECT DISTINCT node, ancestor AS root FROM c WHERE ancestor IN (SELECT n FROM roots)
+"""
+
+GENERATION_DEPTH_SQL = f"""
+WITH c AS ({ANCESTOR_CLOSURE_SQL}),
+nodes AS (SELECT child AS node FROM edges UNION SELECT parent FROM edges),
+roots AS (SELECT node FROM nodes WHERE node NOT IN (SELECT child FROM edges)),
+d AS (SELECT node, min(generations) AS depth FROM c
+      WHERE ancestor IN (SELECT node FROM roots) GROUP BY node)
+SELECT n.node,
+       CAST(CASE WHEN n.node IN (SELECT node FROM roots) THEN 0 ELSE d.depth END AS INTEGER)
+         AS depth
+FROM nodes n LEFT JOIN d ON n.node = d.node
+"""
+
+FAMILY_COMPONENTS_SQL = f"""
+WITH RECURSIVE e AS ({_EDGE_SET_SQL}),
+adj AS (SELECT child AS u, parent AS v FROM e UNION SELECT parent, child FROM e),
+nodes AS (SELECT u AS node FROM adj),
+lab(node, component) USING KEY (node) AS (
+  SELECT node, node FROM nodes
+  UNION
+  SELECT a.v, min(l.component)
+  FROM lab l JOIN adj a ON a.u = l.node
+  LEFT JOIN recurring.lab r ON r.node = a.v
+  GROUP BY a.v, r.component
+  HAVING min(l.component) < r.component)
+SELECT node, component FROM lab
+"""
+
 
 def _edge_set(edges: DataFrame, child: str, parent: str) -> DataFrame:
     """Distinct (child, parent) pairs: repeated edges act once."""

@@ -85,6 +85,8 @@ WHERE kind = 'address' AND regexp_matches(line, '(?s)^([0-9]+) (.+)$')
 
 def _with(ctes: str, sql: str) -> str:
     body = sql.strip()
+    if body.upper().startswith("WITH RECURSIVE "):
+        return f"WITH RECURSIVE {ctes}, {body[15:]}"
     if body.upper().startswith("WITH "):
         return f"WITH {ctes}, {body[5:]}"
     return f"WITH {ctes} {body}"

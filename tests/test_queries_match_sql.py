@@ -8,7 +8,7 @@ from __future__ import annotations
 import pytest
 
 from conftest import bag, data_dir, duck_for, rows_of
-from linesmith.operators import aggregates, joins, timing
+from linesmith.operators import aggregates, graph, joins, timing
 from linesmith.plans import jobs
 from linesmith.plans import queries as q
 
@@ -80,3 +80,22 @@ def test_query_matches_duckdb_sql(spark, name, scale):
     rel = duck_for(folder).sql(sql)
     assert list(df.columns) == list(rel.columns)
     assert bag(rows_of(df)) == bag(rel.fetchall())
+
+
+GRAPH_CASES = {
+    "ancestors_of_nodes": (q.ancestors_of_nodes, graph.ANCESTOR_CLOSURE_SQL),
+    "nodes_in_cycles": (q.nodes_in_cycles, graph.CYCLE_MEMBERS_SQL),
+    "founders_of_nodes": (q.founders_of_nodes, graph.ROOT_ANCESTORS_SQL),
+    "generations_to_founder": (q.generations_to_founder, graph.GENERATION_DEPTH_SQL),
+    "connected_families": (q.connected_families, graph.FAMILY_COMPONENTS_SQL),
+}
+
+
+@pytest.mark.parametrize("name", sorted(GRAPH_CASES))
+def test_graph_query_matches_recursive_sql(spark, name):
+    fn, sql = GRAPH_CASES[name]
+    folder = data_dir("sf0.01")
+    df = fn(spark, folder)
+    rel = duck_for(folder).sql(q.with_edges(sql))
+    assert list(df.columns) == list(rel.columns)
+    assert bag(rows_of(df)) == bag(rel.fetchall())
