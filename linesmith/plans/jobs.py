@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from linesmith.operators import aggregates as agg
 from linesmith.operators import joins, ordering, parsing, timing
-from linesmith.operators.filters import drop_header_by_field, is_header_by_marker
+from linesmith.operators.filters import drop_header_by_field, is_header_by_field
 from linesmith.session import scratch_path
 from linesmith.sources.tables import read_table
 from linesmith.sources.text import (
@@ -74,20 +74,21 @@ def yearly_max_temperature(spark: SparkSession, input_dir: str, output_dir: str,
 
 
 def yearly_max_digit(spark: SparkSession, input_dir: str, output_dir: str,
-                     quarantine_dir: str | None = None) -> DataFrame:
+                     quarantine_dir: str | None = None, on_error: str = "drop") -> DataFrame:
     """Largest digit among characters 5-10 per year, written ``year TAB digit`` by year."""
     lines = _input_lines(spark, input_dir)
     digits_ok = (F.length("line") >= 10) & F.substring("line", 5, 6).rlike(r"^[0-9]{6}\z")
     rejects = lines.where(~F.coalesce(digits_ok, F.lit(False))).select(
         "file_path", "line", F.lit("malformed").alias("reason"))
     _quarantine(rejects, quarantine_dir or _default_quarantine(output_dir))
-    result = agg.max_digit_by_key(parsing.explode_digits(lines)).checkpoint(eager=True)
+    result = agg.max_digit_by_key(parsing.explode_digits(lines, on_error=on_error)).checkpoint(
+        eager=True)
     write_tsv_sorted(result, output_dir, ["year"])
     return result
 
 
 def integer_sort(spark: SparkSession, input_dir: str, output_dir: str,
-                 quarantine_dir: str | None = None) -> DataFrame:
+                 quarantine_dir: str | None = None, on_error: str = "drop") -> DataFrame:
     """All valid integers in ascending order, written ``0 TAB value`` across ordered part files.
 
     Returns ``(position, label, value)`` with positions 1..n; duplicates stay.
@@ -95,31 +96,33 @@ def integer_sort(spark: SparkSession, input_dir: str, output_dir: str,
     lines = _input_lines(spark, input_dir)
     _quarantine(parsing.int_line_rejects(lines).drop("row_id"),
                 quarantine_dir or _default_quarantine(output_dir))
-    values = parsing.parse_ints(lines)
+    values = parsing.parse_ints(lines, on_error=on_error)
     ranked = ordering.sort_values(values, "value")
     write_tsv_in_position_order(ranked, output_dir, cols=["label", "value"])
     return ranked
 
 
 def grandparents(spark: SparkSession, input_dir: str, output_dir: str,
-                 quarantine_dir: str | None = None) -> DataFrame:
+                 quarantine_dir: str | None = None, on_error: str = "drop") -> DataFrame:
     """Every grandchild-grandparent pair of the edge files, written under one header line."""
-    lines = drop_header_by_field(_input_lines(spark, input_dir))
+    raw = _input_lines(spark, input_dir)
+    lines = drop_header_by_field(raw)
     _quarantine(parsing.edge_line_rejects(lines).drop("row_id"),
                 quarantine_dir or _default_quarantine(output_dir))
-    pairs = joins.two_hop_join(parsing.parse_pairs(lines)).checkpoint(eager=True)
+    removed = F.col("line").isNull() | is_header_by_field("line")
+    edges = parsing.parse_pairs(lines, on_error=on_error, excused=removed)
+    pairs = joins.two_hop_join(edges).checkpoint(eager=True)
     write_tsv_header(pairs, output_dir, GRANDPARENT_HEADER)
     return pairs
 
 
 def factory_addresses(spark: SparkSession, input_dir: str, output_dir: str,
-                      quarantine_dir: str | None = None) -> DataFrame:
+                      quarantine_dir: str | None = None, on_error: str = "drop") -> DataFrame:
     """Factories joined to addresses on the text id, written under one header line."""
     lines = _input_lines(spark, input_dir)
     _quarantine(parsing.mixed_line_rejects(lines).drop("row_id"),
                 quarantine_dir or _default_quarantine(output_dir))
-    kept = lines.where(F.col("line").isNotNull() & ~is_header_by_marker("line"))
-    factories, addresses = parsing.split_mixed(kept)
+    factories, addresses = parsing.split_mixed(lines, on_error=on_error)
     pairs = joins.lookup_join(factories, addresses).checkpoint(eager=True)
     write_tsv_header(pairs, output_dir, FACTORY_ADDRESS_HEADER)
     return pairs

@@ -117,3 +117,18 @@ def test_yearly_max_job_quarantines_or_fails(spark):
     assert rejects == [("200", "short"), ("20000101xx", "bad_temperature")]
     with pytest.raises(Exception, match="malformed"):
         jobs.yearly_max_temperature(spark, src, out + "-strict", on_error="fail")
+
+
+def test_edge_and_mixed_jobs_fail_only_on_malformed_records(spark):
+    edges = _folder_with({"e.txt": b"child parent\nana bo\nbo di\nchild\n"})
+    out = os.path.join(tempfile.mkdtemp(prefix="linesmith-out-"), "g")
+    got = jobs.grandparents(spark, edges, out, on_error="fail").collect()
+    assert [tuple(r) for r in got] == [("ana", "di")]
+    bad = _folder_with({"e.txt": b"child parent\nana bo\nnospace\n"})
+    with pytest.raises(Exception, match="malformed edge"):
+        jobs.grandparents(spark, bad, out + "-bad", on_error="fail")
+    mixed = _folder_with({"f.txt": b"factoryname addressID\nNorth Mill 1\n",
+                          "a.txt": b"addreddID addressname\n1 Oslo\n"})
+    out2 = os.path.join(tempfile.mkdtemp(prefix="linesmith-out-"), "m")
+    got = jobs.factory_addresses(spark, mixed, out2, on_error="fail").collect()
+    assert [tuple(r) for r in got] == [("North Mill", "Oslo")]
