@@ -4,14 +4,23 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linesmith.llm import packing, substring_dedup, token_files, warc
+from linesmith.llm import (
+    language, near_dedup, packing, quality_rules, substring_dedup, token_files, warc,
+)
 from linesmith.session import scratch_path
 from linesmith.sources.tables import read_table
 
 END_ID = 1
+#: Good documents that stand for trusted text; drawn by a hash of their id.
+TRUSTED_DOCS = 30_000
+
+
+def fold() -> Column:
+    """A document's fold, 0 to 4."""
+    return F.crc32(F.col("doc_id").cast("string")) % 5
 
 
 def tokenizer_file() -> str:
@@ -54,3 +63,25 @@ def documents_without_repeated_passages(spark: SparkSession, base: str) -> DataF
     rows = substring_dedup.remove_repeated_passages(read_table(spark, base, "documents"))
     one_space = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+", " "))
     return rows.select("doc_id", "n_words", "n_removed", F.sha2(one_space, 256).alias("kept_sha256"))
+
+
+def judged_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Quality rules and likelihood-ratio verdict for all documents."""
+    docs = read_table(spark, base, "documents")
+    good = (read_table(spark, base, "labels").where("quality = 1").select("doc_id").distinct()
+            .orderBy(F.xxhash64("doc_id")).limit(TRUSTED_DOCS))
+    return quality_rules.judge_documents(docs, docs.join(F.broadcast(good), "doc_id", "left_semi"))
+
+
+def document_languages(spark: SparkSession, base: str) -> DataFrame:
+    """Predicted language of all documents, learnt from four folds of five."""
+    docs = read_table(spark, base, "documents")
+    model = language.train(docs.where(fold() != 0))
+    return language.identify(docs.select("doc_id", "text"), model).select(
+        "doc_id", F.coalesce(fold() == 0, F.lit(False)).alias("held_out"), "lang_pred", "score")
+
+
+def document_classes(spark: SparkSession, base: str) -> DataFrame:
+    """Near-duplicate class of all documents, named by its smallest id."""
+    return near_dedup.near_duplicate_classes(read_table(spark, base, "documents")).select(
+        "doc_id", "class_id")
