@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linesmith.llm import (
-    language, near_dedup, packing, quality_rules, substring_dedup, token_files, warc,
+    decontaminate, language, near_dedup, packing, quality_rules, site_quality, substring_dedup,
+    token_files, warc,
 )
 from linesmith.session import scratch_path
 from linesmith.sources.tables import read_table
@@ -85,3 +86,20 @@ def document_classes(spark: SparkSession, base: str) -> DataFrame:
     """Near-duplicate class of all documents, named by its smallest id."""
     return near_dedup.near_duplicate_classes(read_table(spark, base, "documents")).select(
         "doc_id", "class_id")
+
+
+def site_quality_of_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Quality verdict for all documents from their words and their site.
+
+    The source stands for the host, and the language for the path within it.
+    """
+    docs = read_table(spark, base, "documents").select(
+        "doc_id", "text", F.col("source").alias("host"), F.col("lang").alias("path"))
+    return site_quality.judge_sites(docs, read_table(spark, base, "labels"))
+
+
+def contaminated_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Every benchmark item that a document holds, as it stands or paraphrased."""
+    return decontaminate.find_benchmark_items(
+        read_table(spark, base, "documents"), read_table(spark, base, "benchmark")).select(
+        "doc_id", "item_id", "item_words", "shared_words")

@@ -73,7 +73,7 @@ def occurrences(words: Words, at: np.ndarray, phrase: int) -> np.ndarray:
     """Positions at which any of the phrases that begin at the words ``at`` occurs in the text."""
     length = words.end - words.start + 1
     text = np.zeros(int(length.sum()), np.uint8)
-    text[:] = np.append(words.data, 32)[ragged(words.start, length)]
+    text[:] = np.append(words.data, np.uint8(32))[ragged(words.start, length)]
     ends = np.cumsum(length)
     text[ends - 1] = 32
     begins = ends - length
