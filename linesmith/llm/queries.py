@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linesmith.llm import (
-    decontaminate, language, near_dedup, packing, quality_rules, site_quality, substring_dedup,
-    token_files, warc,
+    decontaminate, language, maxent_lm, near_dedup, packing, quality_rules, site_quality,
+    substring_dedup, token_files, warc,
 )
 from linesmith.session import scratch_path
 from linesmith.sources.tables import read_table
@@ -38,9 +38,14 @@ def token_file_round_trip(spark: SparkSession, base: str) -> DataFrame:
         F.crc32("ids").alias("ids_crc32"))
 
 
+def pack(docs: DataFrame) -> DataFrame:
+    """``docs`` packed with the word tokenizer."""
+    return packing.pack_documents(docs, tokenizer_file(), END_ID)
+
+
 def packed_documents(spark: SparkSession, base: str) -> DataFrame:
     """All documents packed into training sequences, one row per piece."""
-    pieces = packing.pack_documents(read_table(spark, base, "documents"), tokenizer_file(), END_ID)
+    pieces = pack(read_table(spark, base, "documents"))
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens",
                          "sequence_id", "offset", "window", "step_group")
 
@@ -103,3 +108,12 @@ def contaminated_documents(spark: SparkSession, base: str) -> DataFrame:
     return decontaminate.find_benchmark_items(
         read_table(spark, base, "documents"), read_table(spark, base, "benchmark")).select(
         "doc_id", "item_id", "item_words", "shared_words")
+
+
+def language_model_scores(spark: SparkSession, base: str) -> DataFrame:
+    """Log10 probability of all documents, learnt from four folds of five."""
+    docs = read_table(spark, base, "documents").withColumn(
+        "train", F.coalesce(fold() != 1, F.lit(True)))
+    scores = maxent_lm.score_documents(docs)
+    return scores.select("doc_id", (~F.col("train")).alias("held_out"), "n_tokens", "n_known",
+                         "train_tokens", "base_score", "score")
