@@ -27,6 +27,9 @@ from linesmith.session import scratch_path
 SHINGLE, SIMILARITY = 5, 0.8
 #: With 24 samples of 5 shingles, documents at the least similarity agree on one in 9999 of 10000.
 SAMPLES, SAMPLE_SIZE = 24, 5
+#: Members that each sample's documents are compared with in later rounds; samples of no more
+#: documents than that are then compared in full.
+LATER_PICKS = 8
 _MULTIPLIERS = mix(np.arange(1, SAMPLES + 1, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -87,9 +90,15 @@ def aligned_similarity(a: np.ndarray, b: np.ndarray) -> float:
     return shared / (len(a) + len(b) - shared)
 
 
+def _kept(rows: DataFrame, purpose: str) -> DataFrame:
+    """The rows, written to the shared scratch folder."""
+    path = scratch_path(rows.sparkSession, purpose)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
 def _confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs ``(a, b)`` of text hashes whose texts are similar enough."""
-    texts = texts.select("text_hash", "text")
     both = (pairs.join(texts.withColumnsRenamed({"text_hash": "a", "text": "text_a"}), "a")
             .join(texts.withColumnsRenamed({"text_hash": "b", "text": "text_b"}), "b"))
 
@@ -135,33 +144,48 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
                 .agg(F.min("doc_id").alias("doc_id"), F.first("samples").alias("samples")))
     entries = distinct.select("doc_id", "text_hash", F.posexplode("samples").alias("function", "sample"))
     shared = (entries.groupBy("function", "sample").agg(F.count("*").alias("n")).where("n > 1").drop("n"))
-    path = scratch_path(spark, "shared-samples")
-    entries.join(shared, ["function", "sample"]).select("function", "sample", "text_hash").write.parquet(path)
-    entries = spark.read.parquet(path)
-    # Texts are needed once for each distinct text; the first document that has it provides it.
-    texts = docs.join(distinct.select("doc_id", "text_hash"), ["doc_id", "text_hash"]).dropDuplicates(
-        ["doc_id", "text_hash"])
-
-    links = spark.createDataFrame([], "a long, b long")
-    classes = spark.createDataFrame([], "node long, component long")
-    seed = 0
+    apart = _kept(entries.join(shared, ["function", "sample"]).select("function", "sample", "text_hash")
+                  .withColumn("class", F.col("text_hash")), "shared-samples")
+    # Only texts with a candidate are compared; the first document that has one provides it.
+    wanted = distinct.join(apart.select("text_hash").distinct(), "text_hash").select("doc_id", "text_hash")
+    texts = _kept(docs.join(wanted, ["doc_id", "text_hash"]).dropDuplicates(["doc_id", "text_hash"])
+                  .select("text_hash", "text"), "texts")
+
+    classes, picks, seed = None, 1, 0
     while True:
-        placed = entries.join(classes, entries["text_hash"] == classes["node"], "left").select(
-            "function", "sample", "text_hash", F.coalesce("component", "text_hash").alias("class"))
-        picks = placed.groupBy("function", "sample").agg(
-            F.min(F.struct(F.xxhash64("text_hash", "function", F.lit(seed)).alias("h"), F.col("text_hash").alias("a"),
-                           F.col("class").alias("class_a"))).alias("pick"),
-            F.min("class").alias("low"), F.max("class").alias("high")).where("low < high")
-        pairs = (placed.join(picks, ["function", "sample"]).where("class != pick.class_a")
+        seeds = F.explode(F.sequence(F.lit(seed), F.lit(seed + picks - 1)))
+        picked = apart.select("*", seeds.alias("seed")).groupBy("function", "sample", "seed").agg(
+            F.min(F.struct(F.xxhash64("text_hash", "function", "seed").alias("h"),
+                           F.col("text_hash").alias("a"), F.col("class").alias("class_a"))).alias("pick"))
+        pairs = (apart.join(picked, ["function", "sample"]).where("class != pick.class_a")
                  .select(F.greatest("pick.a", "text_hash").alias("a"), F.least("pick.a", "text_hash").alias("b"))
                  .distinct())
-        path = scratch_path(spark, "links")
-        _confirmed(pairs, texts).write.parquet(path)
-        new = spark.read.parquet(path)
-        if new.isEmpty():
+        links = _kept(_confirmed(pairs, texts), "links")
+        if links.isEmpty():
             break
-        links, seed = links.union(new), seed + 1
-        classes = connected_components(links, "a", "b")
+        # New links join classes, so only the classes' own graph is contracted.
+        if classes is None:
+            classes = connected_components(links, "a", "b")
+        else:
+            ends = [classes.select(F.col("node").alias(end), F.col("component").alias(f"class_{end}"))
+                    for end in ("a", "b")]
+            between = links.join(ends[0], "a", "left").join(ends[1], "b", "left").select(
+                F.coalesce("class_a", "a").alias("a"), F.coalesce("class_b", "b").alias("b"))
+            merged = connected_components(between, "a", "b").select(
+                F.col("node").alias("component"), F.col("component").alias("into"))
+            moved = classes.join(merged, "component", "left").select(
+                "node", F.coalesce("into", "component").alias("component"))
+            known = classes.select("node")
+            classes = _kept(moved.union(merged.select(F.col("component").alias("node"), F.col("into").alias(
+                "component")).join(known, "node", "left_anti")), "classes")
+        placed = apart.drop("class").join(classes, apart["text_hash"] == classes["node"], "left").select(
+            "function", "sample", "text_hash", F.coalesce("component", "text_hash").alias("class"))
+        mixed = (placed.groupBy("function", "sample").agg(F.min("class").alias("low"), F.max("class").alias("high"))
+                 .where("low < high").select("function", "sample"))
+        apart = _kept(placed.join(mixed, ["function", "sample"]), "shared-samples")
+        seed, picks = seed + picks, LATER_PICKS
+    if classes is None:
+        classes = spark.createDataFrame([], "node long, component long")
 
     named = (distinct.join(classes, distinct["text_hash"] == classes["node"], "left")
              .select("text_hash", "doc_id", F.coalesce("component", "text_hash").alias("class")))
