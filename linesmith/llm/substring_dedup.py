@@ -20,7 +20,7 @@ import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linesmith.llm.words import Words, mix, ngrams, ragged, split_words, text_chunks
@@ -87,12 +87,17 @@ def occurrences(words: Words, at: np.ndarray, phrase: int) -> np.ndarray:
     return word[begins[word] == found]
 
 
+def text_tag(text: Column) -> Column:
+    """24 bits that tell apart the texts of rows with the same ``doc_id``."""
+    return F.shiftrightunsigned(F.xxhash64(text), 40)
+
+
 def repeated_windows(docs: DataFrame, window: int = WINDOW, phrase: int = PHRASE) -> DataFrame:
     """``doc_id``, ``text_hash`` and ``at`` (word positions) of windows that an earlier document has."""
     spark = docs.sparkSession
     docs = (docs.select(docs["doc_id"].cast("long").alias("doc_id"), docs["text"])
             .where("doc_id is not null and text is not null")
-            .withColumn("text_hash", F.xxhash64("text")))
+            .withColumn("text_hash", text_tag(F.col("text"))))
 
     def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches, "text"):
@@ -150,18 +155,21 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW, phrase: int
     documents with the same ``doc_id`` don't count as earlier than one another. Other columns
     pass through.
     """
+    windows = "_windows"
+    while windows in docs.columns:
+        windows += "_"
     gone = (repeated_windows(docs, window, phrase).groupBy("doc_id", "text_hash")
-            .agg(F.collect_set("at").alias("_gone"))
-            .select(F.col("doc_id").alias("_doc"), F.col("text_hash").alias("_hash"), "_gone"))
+            .agg(F.collect_set("at").alias(windows))
+            .withColumnsRenamed({"doc_id": "_doc", "text_hash": "_hash"}))
     kept = [c for c in docs.columns if c not in ("n_words", "n_removed")]
-    joined = docs.select(*kept).join(
-        gone, (docs["doc_id"] == gone["_doc"]) & (F.xxhash64(docs["text"]) == gone["_hash"]), "left")
+    joined = docs.join(
+        gone, (docs["doc_id"] == gone["_doc"]) & (text_tag(docs["text"]) == gone["_hash"]), "left")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches, "text"):
             texts = chunk.column("text")
             words = split_words(texts)
-            gone = chunk.column("_gone")
+            gone = chunk.column(windows)
             per_doc = pc.fill_null(pc.list_value_length(gone), 0).to_numpy(zero_copy_only=False)
             at = gone.flatten().to_numpy() + np.repeat(words.first[:-1], per_doc)
             change = np.zeros(len(words.start) + 1, np.int64)
@@ -181,4 +189,4 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW, phrase: int
                                   [*kept, "n_words", "n_removed"])
 
     schema = docs.select(*kept).schema.add("n_words", "long").add("n_removed", "long")
-    return joined.select(*kept, "_gone").mapInArrow(cut, schema)
+    return joined.select(*[docs[c] for c in kept], windows).mapInArrow(cut, schema)
