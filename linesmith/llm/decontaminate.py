@@ -129,8 +129,9 @@ def latent_basis(spark, entries: tuple[np.ndarray, np.ndarray, np.ndarray], term
         shared = spark.sparkContext.broadcast(basis)
 
         def multiply(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            table = pa.Table.from_batches(batches)
-            if table.num_rows:
+            batches = [b for b in batches if b.num_rows]
+            if batches:
+                table = pa.Table.from_batches(batches)
                 row, column, weight = (table[c].to_numpy() for c in ("row", "column", "weight"))
                 row = np.unique(row, return_inverse=True)[1]
                 left = np.zeros((row.max() + 1, shared.value.shape[1]))

@@ -84,7 +84,7 @@ def train(labelled: DataFrame) -> Evidence:
     labelled = labelled.where("text is not null and bad is not null").withColumn(
         "half", F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(2)))
     totals = labelled.agg(F.count("*"), F.sum(F.col("bad").cast("int"))).first()
-    mean = ((totals[1] or 0) + 0.5) / (totals[0] + 1)
+    mean = ((totals[1] or 0) + 0.5) / (totals[0] + WORD_PRIOR)  # 0.1 without any label
     size = 1 << BUCKET_BITS
 
     def by_feature(words: Words) -> tuple[np.ndarray, np.ndarray]:
