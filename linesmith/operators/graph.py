@@ -16,11 +16,10 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linesmith.operators.components import connected_components
 from linesmith.operators.skew import hot_keys, salted_join
 from linesmith.session import checkpoint_root, remove_scratch, scratch_path
 
-# Safety stop for traversals; a family graph is far shallower.
-MAX_ROUNDS = 10_000
 
 # DuckDB SQL over ``edges`` (the parsed child-parent rows), stating what the traversals return.
 # Recursive CTEs keyed by the pair keep only the shortest generation found so far.
@@ -110,7 +109,7 @@ def _expand(seed: DataFrame, step, key: list[str], join_key: str) -> DataFrame:
     hot, total = hot_keys(frontier, [join_key], with_total=True)
     parts = [frontier]
     round_no = 1
-    while total and round_no < MAX_ROUNDS:
+    while total:
         round_no += 1
         found = step(frontier, round_no, hot)
         fresh, _ = _save(found.join(_union(parts).select(*key), key, "left_anti"))
@@ -141,7 +140,17 @@ def ancestor_closure(edges: DataFrame, child: str = "child", parent: str = "pare
 
 def cycle_members(edges: DataFrame, child: str = "child", parent: str = "parent") -> DataFrame:
     """Nodes that are their own ancestors, with the length of the shortest cycle through them."""
-    closure = ancestor_closure(edges, child, parent)
+    checkpoint_root(edges.sparkSession)
+    e, path = _save(_edge_set(edges, child, parent))
+    before, now = None, e.count()
+    # Edges from founders or to childless nodes lie on no cycle; without them others become such.
+    while now != before:
+        kept = (e.join(e.select(F.col("_ls_c").alias("_ls_p")).distinct(), "_ls_p", "left_semi")
+                .join(e.select(F.col("_ls_p").alias("_ls_c")).distinct(), "_ls_c", "left_semi"))
+        rest, rest_path = _save(kept)
+        remove_scratch(e.sparkSession, path)
+        e, path, before, now = rest, rest_path, now, rest.count()
+    closure = ancestor_closure(e, "_ls_c", "_ls_p")
     return closure.where(F.col("node") == F.col("ancestor")).select(
         "node", F.col("generations").alias("cycle_length"))
 
@@ -200,40 +209,10 @@ def generation_depth(edges: DataFrame, child: str = "child", parent: str = "pare
 
 
 def family_components(edges: DataFrame, child: str = "child", parent: str = "parent") -> DataFrame:
-    """Connected groups of the undirected graph: each node with the smallest node text in it.
-
-    Minimum-label propagation: every node starts with its own text; each round, nodes whose label
-    dropped in the previous round send it to their neighbours, who keep the smallest label seen.
-    Each round writes one table: every node's label and whether it just dropped.
-    """
-    spark = edges.sparkSession
-    checkpoint_root(spark)
-    e = _edge_set(edges, child, parent)
-    adjacency, adjacency_path = _save(
-        e.select(F.col("_ls_c").alias("_ls_u"), F.col("_ls_p").alias("_ls_v"))
-        .unionByName(e.select(F.col("_ls_p").alias("_ls_u"), F.col("_ls_c").alias("_ls_v")))
-        .where(F.col("_ls_u") != F.col("_ls_v")).distinct())
-    adjacency_hot = hot_keys(adjacency, ["_ls_u"])
-    labels, labels_path = _save(adjacency.select(F.col("_ls_u").alias("node"))
-                                .unionByName(e.select(F.col("_ls_c").alias("node")))
-                                .distinct().withColumn("component", F.col("node"))
-                                .withColumn("_ls_changed", F.lit(True)))
-    for _ in range(MAX_ROUNDS):
-        changed = labels.where("_ls_changed").select(F.col("node").alias("_ls_x"),
-                                                     F.col("component").alias("_ls_l"))
-        # Labels hold one row per node, so only the adjacency side can carry a hot key.
-        messages = salted_join(adjacency, changed, [("_ls_u", "_ls_x")],
-                               left_hot=adjacency_hot, right_hot=[])
-        best = messages.groupBy(F.col("_ls_v").alias("node")).agg(F.min("_ls_l").alias("_ls_m"))
-        dropped = F.coalesce(F.col("_ls_m") < F.col("component"), F.lit(False))
-        updated = labels.join(best, "node", "left").select(
-            "node", F.when(dropped, F.col("_ls_m")).otherwise(F.col("component"))
-            .alias("component"), dropped.alias("_ls_changed"))
-        new_labels, new_path = _save(updated)
-        # The superseded label table was written by this call.
-        remove_scratch(spark, labels_path)
-        labels, labels_path = new_labels, new_path
-        if labels.where("_ls_changed").isEmpty():
-            break
-    remove_scratch(spark, adjacency_path)
-    return labels.select("node", "component")
+    """Connected groups of the undirected graph: each node with the smallest node text in it."""
+    checkpoint_root(edges.sparkSession)
+    e, _ = _save(_edge_set(edges, child, parent))
+    nodes = e.select(F.col("_ls_c").alias("node")).union(e.select("_ls_p")).distinct()
+    # Nodes whose only edges are to themselves are groups of their own.
+    return nodes.join(connected_components(e, "_ls_c", "_ls_p"), "node", "left").select(
+        "node", F.coalesce("component", "node").alias("component"))

@@ -87,7 +87,12 @@ def position_rows(df: DataFrame, order_by: Sequence[str], group_by: Sequence[str
             F.coalesce(F.sum("_ls_n").over(before), F.lit(0)).alias("_ls_off"))
         # Joined on (partition, group): a hot group is spread over many partitions, so this
         # exchange stays balanced.
-        numbered = ranged.join(firsts, ["_ls_pid", *group_by], "inner").withColumn(
+        groups = {g: f"_ls_g{i}" for i, g in enumerate(group_by)}
+        firsts = firsts.withColumnsRenamed({**groups, "_ls_pid": "_ls_part"})
+        same = ranged["_ls_pid"] == firsts["_ls_part"]
+        for g, name in groups.items():
+            same = same & ranged[g].eqNullSafe(firsts[name])
+        numbered = ranged.join(firsts, same).withColumn(
             out, (F.col("_ls_off") + F.col("_ls_row") - F.col("_ls_first") + 1).cast("long"))
     return numbered.select(*[F.col(f"`{c}`") for c in df.columns], out)
 

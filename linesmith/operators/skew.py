@@ -26,8 +26,6 @@ DEFAULT_HOT_ROWS = 2_000_000
 # Largest hot-key table that is collected and broadcast.
 MAX_HOT_KEYS_CONF = "linesmith.skew.maxHotKeys"
 DEFAULT_MAX_HOT_KEYS = 100_000
-# Upper bound on the pieces one key is split into.
-MAX_SALTS = 4096
 
 
 def hot_rows(spark: SparkSession) -> int:
@@ -111,7 +109,7 @@ def salted_join(left: DataFrame, right: DataFrame, on: Sequence[tuple[str, str]]
         return left.join(right, cond, how)
 
     def pieces(count):
-        return 1 if count is None else min(MAX_SALTS, max(1, math.ceil(count / threshold)))
+        return 1 if count is None else math.ceil(count / threshold)
 
     key_fields = [left.schema[lk] for lk in lkeys]
     schema = T.StructType(

@@ -22,7 +22,6 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from linesmith.session import shuffle_partitions
 from linesmith.streaming.common import (
     append_to_parquet,
     parquet_stream,
@@ -40,8 +39,13 @@ _STATE_SCHEMA = T.StructType([
     T.StructField("item_ids", T.ArrayType(T.LongType())),
     T.StructField("queue_ids", T.ArrayType(T.LongType())),
     T.StructField("due_ms", T.ArrayType(T.LongType())),
+    T.StructField("released_ids", T.ArrayType(T.LongType())),
 ])
 
+# State rows that items are spread over. Fixed, so that a restart under other session settings finds
+# every pending item again.
+DEFAULT_BUCKETS = 32
+
 ITEM_COLUMNS = ["item_id", "queue_id", "enqueued_ms", "delay_ms", "ingest_ts"]
 
 
@@ -49,7 +53,7 @@ def _release_bucket(key: tuple, batches: Iterator[pd.DataFrame],
                     state: GroupState) -> Iterator[pd.DataFrame]:
     watermark = state.getCurrentWatermarkMs()
     if state.exists:
-        ids, queues, dues = state.get
+        ids, queues, dues, done = state.get
         pending = pd.DataFrame({"item_id": pd.array(ids, dtype="int64"),
                                 "queue_id": pd.array(queues, dtype="int64"),
                                 "due_ms": pd.array(dues, dtype="int64")})
@@ -57,10 +61,13 @@ def _release_bucket(key: tuple, batches: Iterator[pd.DataFrame],
         pending = pd.DataFrame({"item_id": pd.array([], dtype="int64"),
                                 "queue_id": pd.array([], dtype="int64"),
                                 "due_ms": pd.array([], dtype="int64")})
+        done = []
     if not state.hasTimedOut:
         arrived = [b for b in batches if len(b)]
         if arrived:
             new = pd.concat(arrived, ignore_index=True)
+            # Spark's own late filter lags a batch when batches follow each other directly.
+            new = new[(new["enqueued_ms"] > watermark) & ~new["item_id"].isin(done)]
             # The earliest delivery of an item counts.
             new = new.sort_values(["ingest_ts", "enqueued_ms", "delay_ms", "queue_id"],
                                   kind="stable").drop_duplicates("item_id", keep="first")
@@ -72,12 +79,12 @@ def _release_bucket(key: tuple, batches: Iterator[pd.DataFrame],
     due_now = pending["due_ms"] < watermark
     released = pending[due_now]
     held = pending[~due_now]
-    if len(held):
-        state.update((held["item_id"].tolist(), held["queue_id"].tolist(),
-                      held["due_ms"].tolist()))
-        state.setTimeoutTimestamp(int(held["due_ms"].min()))
-    else:
-        state.remove()
+    # Released ids stay, since a later delivery may carry a later enqueue time.
+    done = [*done, *released["item_id"].tolist()]
+    if len(held) or done:
+        state.update((held["item_id"].tolist(), held["queue_id"].tolist(), held["due_ms"].tolist(), done))
+        if len(held):
+            state.setTimeoutTimestamp(int(held["due_ms"].min()))
     if len(released):
         yield released[["queue_id", "item_id", "due_ms"]]
 
@@ -85,11 +92,11 @@ def _release_bucket(key: tuple, batches: Iterator[pd.DataFrame],
 def delayed_release(items: DataFrame, lateness_ms: int = 0, buckets: int | None = None) -> DataFrame:
     """Streaming release of items: each emitted once when its due time falls below the watermark.
 
-    ``buckets`` sets how finely pending items are spread over state rows (default: 2 per shuffle
-    partition). A bucket's pending list is rewritten whenever it receives items or a timeout, so
+    ``buckets`` sets how finely pending items are spread over state rows (default:
+    ``DEFAULT_BUCKETS``); it must not change between runs on one checkpoint. A bucket's pending list is rewritten whenever it receives items or a timeout, so
     size it to roughly the expected pending items divided by a few thousand.
     """
-    buckets = buckets or 2 * shuffle_partitions(items.sparkSession)
+    buckets = buckets or DEFAULT_BUCKETS
     timed = items.select(*ITEM_COLUMNS).withColumn(
         "_ls_event", F.timestamp_millis(F.col("enqueued_ms")))
     watermarked = timed.withWatermark("_ls_event", f"{int(lateness_ms)} milliseconds")
