@@ -5,9 +5,10 @@ Each of several hash functions samples the few shingles with the smallest values
 text order; documents that agree on one such sample are candidates. Since order counts, the chance
 to agree follows edit similarity rather than mere overlap.
 
-Documents that share a sample are not paired with one another but with one of them, picked anew for
-every sample, so a group of copies costs as many pairs as it has members. Rounds with other picks
-follow between documents that are still apart, until a round joins nothing more.
+Documents that share a sample are not paired with one another but with one of them. The pick is the
+same in every sample that holds it, and at first each document is compared only with the pick it
+shares most samples with, so a group of copies costs as many comparisons as it has members. Rounds
+with several other picks follow between documents that are still apart, until one joins nothing more.
 """
 
 from __future__ import annotations
@@ -97,6 +98,21 @@ def _kept(rows: DataFrame, purpose: str) -> DataFrame:
     return rows.sparkSession.read.parquet(path)
 
 
+def _candidates(apart: DataFrame, seeds: range) -> DataFrame:
+    """Pairs ``(a, b)`` of a text and a pick from another class, one pick per sample and seed.
+
+    Texts whose numbers of shingles rule out enough similarity are left out. ``n`` is the number of
+    samples and seeds that led to the pair.
+    """
+    seed = F.explode(F.array(*map(F.lit, seeds))).alias("seed")
+    picked = apart.select("*", seed).groupBy("function", "sample", "seed").agg(
+        F.min(F.struct(F.xxhash64("text_hash", "seed"), F.col("text_hash").alias("b"),
+                       F.col("class").alias("class"), F.col("size").alias("size"))).alias("pick"))
+    return (apart.join(picked, ["function", "sample"]).where("class != pick.class")
+            .where(F.least("size", "pick.size") >= SIMILARITY * F.greatest("size", "pick.size"))
+            .groupBy(F.col("text_hash").alias("a"), F.col("pick.b").alias("b")).agg(F.count("*").alias("n")))
+
+
 def _confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs ``(a, b)`` of text hashes whose texts are similar enough."""
     both = (pairs.join(texts.withColumnsRenamed({"text_hash": "a", "text": "text_a"}), "a")
@@ -134,58 +150,44 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
             found = [order_samples(shingles[a:b]).view(np.int64) if b > a else []
                      for a, b in zip(first, first[1:])]
             yield pa.record_batch([chunk.column("doc_id"), chunk.column("text_hash"),
-                                   pa.array(found, pa.list_(pa.int64()))],
-                                  ["doc_id", "text_hash", "samples"])
+                                   pa.array(np.diff(first)), pa.array(found, pa.list_(pa.int64()))],
+                                  ["doc_id", "text_hash", "size", "samples"])
 
     path = scratch_path(spark, "samples")
-    docs.mapInArrow(sample, "doc_id long, text_hash long, samples array<long>").write.parquet(path)
+    docs.mapInArrow(sample, "doc_id long, text_hash long, size long, samples array<long>").write.parquet(path)
     sampled = spark.read.parquet(path)
     distinct = (sampled.where("text_hash is not null").groupBy("text_hash")
-                .agg(F.min("doc_id").alias("doc_id"), F.first("samples").alias("samples")))
-    entries = distinct.select("doc_id", "text_hash", F.posexplode("samples").alias("function", "sample"))
+                .agg(F.min("doc_id").alias("doc_id"), F.first("size").alias("size"),
+                     F.first("samples").alias("samples")))
+    entries = distinct.select("text_hash", "size", F.posexplode("samples").alias("function", "sample"))
     shared = (entries.groupBy("function", "sample").agg(F.count("*").alias("n")).where("n > 1").drop("n"))
-    apart = _kept(entries.join(shared, ["function", "sample"]).select("function", "sample", "text_hash")
-                  .withColumn("class", F.col("text_hash")), "shared-samples")
+    apart = _kept(entries.join(shared, ["function", "sample"]).withColumn("class", F.col("text_hash")), "shared-samples")
     # Only texts with a candidate are compared; the first document that has one provides it.
     wanted = distinct.join(apart.select("text_hash").distinct(), "text_hash").select("doc_id", "text_hash")
     texts = _kept(docs.join(wanted, ["doc_id", "text_hash"]).dropDuplicates(["doc_id", "text_hash"])
                   .select("text_hash", "text"), "texts")
 
-    classes, picks, seed = None, 1, 0
+    # First each text's likeliest pick alone; most groups are whole after that.
+    likeliest = (_candidates(apart, range(1)).groupBy("a").agg(F.max(F.struct("n", "b")).alias("pick"))
+                 .select("a", "pick.b"))
+    classes = connected_components(_confirmed(likeliest, texts), "a", "b")
+    seed, tried = 0, []
     while True:
-        seeds = F.explode(F.sequence(F.lit(seed), F.lit(seed + picks - 1)))
-        picked = apart.select("*", seeds.alias("seed")).groupBy("function", "sample", "seed").agg(
-            F.min(F.struct(F.xxhash64("text_hash", "function", "seed").alias("h"),
-                           F.col("text_hash").alias("a"), F.col("class").alias("class_a"))).alias("pick"))
-        pairs = (apart.join(picked, ["function", "sample"]).where("class != pick.class_a")
-                 .select(F.greatest("pick.a", "text_hash").alias("a"), F.least("pick.a", "text_hash").alias("b"))
-                 .distinct())
-        links = _kept(_confirmed(pairs, texts), "links")
-        if links.isEmpty():
-            break
-        # New links join classes, so only the classes' own graph is contracted.
-        if classes is None:
-            classes = connected_components(links, "a", "b")
-        else:
-            ends = [classes.select(F.col("node").alias(end), F.col("component").alias(f"class_{end}"))
-                    for end in ("a", "b")]
-            between = links.join(ends[0], "a", "left").join(ends[1], "b", "left").select(
-                F.coalesce("class_a", "a").alias("a"), F.coalesce("class_b", "b").alias("b"))
-            merged = connected_components(between, "a", "b").select(
-                F.col("node").alias("component"), F.col("component").alias("into"))
-            moved = classes.join(merged, "component", "left").select(
-                "node", F.coalesce("into", "component").alias("component"))
-            known = classes.select("node")
-            classes = _kept(moved.union(merged.select(F.col("component").alias("node"), F.col("into").alias(
-                "component")).join(known, "node", "left_anti")), "classes")
         placed = apart.drop("class").join(classes, apart["text_hash"] == classes["node"], "left").select(
-            "function", "sample", "text_hash", F.coalesce("component", "text_hash").alias("class"))
+            *apart.drop("class").columns, F.coalesce("component", "text_hash").alias("class"))
         mixed = (placed.groupBy("function", "sample").agg(F.min("class").alias("low"), F.max("class").alias("high"))
                  .where("low < high").select("function", "sample"))
         apart = _kept(placed.join(mixed, ["function", "sample"]), "shared-samples")
-        seed, picks = seed + picks, LATER_PICKS
-    if classes is None:
-        classes = spark.createDataFrame([], "node long, component long")
+        pairs = (_candidates(apart, range(seed, seed + LATER_PICKS))
+                 .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+        for earlier in tried:
+            pairs = pairs.join(earlier, ["a", "b"], "left_anti")
+        tried.append(_kept(pairs, "pairs"))
+        links = _kept(_confirmed(tried[-1], texts), "links")
+        if links.isEmpty():
+            break
+        classes = connected_components(classes.union(links), "node", "component")
+        seed += LATER_PICKS
 
     named = (distinct.join(classes, distinct["text_hash"] == classes["node"], "left")
              .select("text_hash", "doc_id", F.coalesce("component", "text_hash").alias("class")))
