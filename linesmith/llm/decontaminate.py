@@ -31,7 +31,9 @@ BLOCK_ITEMS = 2500
 #: Dimensions of a latent space, and power iterations that sharpen it.
 RANK, ITERATIONS = 256, 2
 #: Least cosine of a candidate; recall against brute force is tested.
-COSINE = 0.3
+COSINE = 0.4
+#: Terms of more than this share of the documents say nothing about a passage and weigh nothing.
+FREQUENT, LEAST_WEIGHT = 0.1, 0.01
 #: Least share of an item's words in common order, and of its last words.
 SHARED, ANSWER_WORDS, ANSWER_SHARED = 0.6, 5, 0.6
 
@@ -68,7 +70,13 @@ def inverse_document_frequencies(docs: DataFrame) -> np.ndarray:
             .agg(F.sum("n").alias("n")).toPandas())
     counts = np.zeros(1 << TERM_BITS)
     counts[rows.term[rows.term >= 0]] = rows.n[rows.term >= 0]
-    return np.log((rows.n[rows.term < 0].sum() + 1) / (counts + 0.5)).clip(0.01).astype(np.float32)
+    return term_weights(counts, int(rows.n[rows.term < 0].sum()))
+
+
+def term_weights(counts: np.ndarray, total: int) -> np.ndarray:
+    """Inverse document frequencies; close to zero for frequent terms unless the corpus is tiny."""
+    weights = np.log((total + 1) / (counts + 0.5)).clip(LEAST_WEIGHT)
+    return np.where(counts > max(FREQUENT * total, 20), LEAST_WEIGHT, weights).astype(np.float32)
 
 
 def _halves(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -88,9 +96,9 @@ def _pairs(values: np.ndarray, doc: np.ndarray) -> np.ndarray:
 
 
 class _Index:
-    """Items of one block: their words, terms and passages in the latent space."""
+    """Items that share a latent space: their words, terms and passages in it."""
 
-    def __init__(self, items: list[tuple[int, str]], idf: np.ndarray, spark):
+    def __init__(self, items: list[tuple[int, str]], idf: np.ndarray):
         self.ids = [i for i, _ in items]
         words = _lower(split_words(pa.array([t for _, t in items])))
         hashes = words.hashes()
@@ -107,44 +115,54 @@ class _Index:
         self.item, size = doc[keep], (end - at)[keep]
         self.offset = (at - words.first[doc])[keep]
         entry = ragged(at[keep], size)
-        weights = (np.repeat(np.arange(len(keep)), size), column[entry], idf[_terms(hashes[entry])])
-        self.basis = latent_basis(spark, weights, len(used))
-        vectors = np.zeros((len(keep), self.basis.shape[1]), np.float32)
-        np.add.at(vectors, weights[0], self.basis[weights[1]] * weights[2][:, None])
-        norms = np.sqrt(np.bincount(weights[0], weights[2] ** 2, len(keep)))
+        self.used = used
+        #: The TF-IDF matrix of the passages as row, column and weight.
+        self.matrix = (np.repeat(np.arange(len(keep)), size), column[entry], idf[_terms(hashes[entry])])
+
+    def enter(self, basis: np.ndarray) -> None:
+        """Place the passages in the latent space that ``basis`` spans."""
+        row, column, weight = self.matrix
+        used, idf = self.used, self.idf
+        vectors = np.zeros((len(self.item), basis.shape[1]), np.float32)
+        np.add.at(vectors, row, basis[column] * weight[:, None])
+        norms = np.sqrt(np.bincount(row, weight ** 2, len(self.item)))
         self.vectors = vectors / norms[:, None]
+        # What each word adds to its passage; the last row is for frequent and unknown ones.
+        self.addends = np.pad(idf[used][:, None] * basis, ((0, 1), (0, 0)))
+        self.column[used[idf[used] <= LEAST_WEIGHT]] = -1
 
 
-def latent_basis(spark, entries: tuple[np.ndarray, np.ndarray, np.ndarray], terms: int) -> np.ndarray:
-    """Leading right singular vectors of a sparse matrix given as row, column and weight.
-
-    The rows are spread over tasks, which multiply their part of the matrix and its transpose with
-    the current basis; the driver only adds up results of the basis' size.
-    """
-    rank = min(RANK, terms)
-    frame = spark.createDataFrame(pa.table(dict(zip(("row", "column", "weight"), entries))))
-    frame = frame.repartition(4, "row")
+def leading_directions(row: np.ndarray, column: np.ndarray, weight: np.ndarray) -> np.ndarray:
+    """Leading right singular vectors of a sparse matrix, by random projection and power iterations."""
+    rows, terms = row.max() + 1, column.max() + 1
+    rank = min(RANK, rows, terms)
     basis = np.linalg.qr(np.random.default_rng(0).standard_normal((terms, rank)))[0]
     for _ in range(ITERATIONS + 1):
-        shared = spark.sparkContext.broadcast(basis)
-
-        def multiply(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            batches = [b for b in batches if b.num_rows]
-            if batches:
-                table = pa.Table.from_batches(batches)
-                row, column, weight = (table[c].to_numpy() for c in ("row", "column", "weight"))
-                row = np.unique(row, return_inverse=True)[1]
-                left = np.zeros((row.max() + 1, shared.value.shape[1]))
-                np.add.at(left, row, shared.value[column] * weight[:, None])
-                out = np.zeros(shared.value.shape)
-                np.add.at(out, column, left[row] * weight[:, None])
-                yield pa.record_batch([pa.array([out.tobytes()], pa.binary())], ["part"])
-
-        parts = frame.mapInArrow(multiply, "part binary").toLocalIterator()
-        basis = np.linalg.qr(sum(np.frombuffer(p[0]).reshape(terms, rank) for p in parts))[0]
+        left, right = np.zeros((rows, rank)), np.zeros((terms, rank))
+        np.add.at(left, row, basis[column] * weight[:, None])
+        np.add.at(right, column, left[row] * weight[:, None])
+        basis = np.linalg.qr(right)[0]
     return basis.astype(np.float32)
 
 
+def build_spaces(spark, items: list[tuple[int, str]], idf: np.ndarray) -> list[_Index]:
+    """The items in their latent spaces, whose decompositions are spread over tasks in one job."""
+    spaces = [_Index(group, idf) for group in _spaces(items)]
+    columns = [np.concatenate([x.matrix[i] for x in spaces]) for i in range(3)]
+    number = np.repeat(np.arange(len(spaces)), [len(x.matrix[0]) for x in spaces])
+    entries = spark.createDataFrame(pa.table([number, *columns], ["space", "row", "column", "weight"]))
+
+    def decompose(table: pa.Table) -> pa.Table:
+        basis = leading_directions(*(table[c].to_numpy() for c in ("row", "column", "weight")))
+        return pa.table({"space": table["space"][:1], "rank": [basis.shape[1]],
+                         "basis": pa.array([basis.tobytes()], pa.binary())})
+
+    found = entries.groupBy("space").applyInArrow(decompose, "space long, rank long, basis binary")
+    for space, rank, basis in found.collect():  # no more than the spaces of one block
+        spaces[space].enter(np.frombuffer(basis, np.float32).reshape(-1, rank))
+    return spaces
+
+
 def common_subsequence(item: list[int], text: list[int]) -> int:
     """Length of the longest common subsequence, by bit-parallel dynamic programming."""
     places: dict[int, int] = {}
@@ -173,18 +191,22 @@ def _matches(words: Words, hashes: np.ndarray, index: _Index) -> Iterator[tuple[
         return
     idf, column = index.idf[term], index.column[term]
     norms = np.sqrt(_pairs(np.add.reduceat(idf ** 2, at), doc))
-    known = np.flatnonzero(column >= 0)
     # No cosine exceeds the share of a passage's weight that lies on the benchmark's terms.
     energy = np.sqrt(_pairs(np.add.reduceat(np.where(column >= 0, idf ** 2, 0), at), doc))
     near = energy >= COSINE * norms
-    half = np.searchsorted(at, known, "right") - 1
-    wanted = near | np.append(False, near[:-1])
-    known, half = known[wanted[half]], half[wanted[half]]
-    if not len(known):
+    same = doc[1:] == doc[:-1]
+    wanted = np.flatnonzero(near | np.append(False, near[:-1] & same))
+    if not len(wanted):
         return
-    filled, begin = np.unique(half, return_index=True)
-    sums = np.zeros((len(at), index.basis.shape[1]), np.float32)
-    sums[filled] = np.add.reduceat(index.basis[column[known]] * idf[known][:, None], begin)
+    # Words of a half passage side by side; places past its end or without weight add nothing.
+    place = at[wanted][:, None] + np.arange(HALF)
+    inside = place < words.first[doc[wanted] + 1][:, None]
+    entry = np.where(inside, column[np.minimum(place, len(column) - 1)], -1)
+    total = index.addends[entry[:, 0]]
+    for i in range(1, HALF):
+        total += index.addends[entry[:, i]]
+    sums = np.zeros((len(at), total.shape[1]), np.float32)
+    sums[wanted] = total
     near = np.flatnonzero(near)
     cosine = (_pairs(sums, doc)[near] / norms[near][:, None]) @ index.vectors.T
     tried: dict[tuple[int, int], list[int]] = {}
@@ -196,8 +218,11 @@ def _matches(words: Words, hashes: np.ndarray, index: _Index) -> Iterator[tuple[
         for place in sorted({x // HALF for x in places}):
             low = max(place * HALF - HALF, int(words.first[d]))
             text = hashes[low:min(low + 2 * len(item) + 4 * HALF, int(words.first[d + 1]))].tolist()
-            answer = item[-ANSWER_WORDS:]
-            if common_subsequence(answer, text) >= ANSWER_SHARED * len(answer):
+            answer, there = item[-ANSWER_WORDS:], set(text)
+            # Words that are there at all bound those in common order.
+            if (sum(w in there for w in answer) >= ANSWER_SHARED * len(answer)
+                    and sum(w in there for w in item) >= SHARED * len(item)
+                    and common_subsequence(answer, text) >= ANSWER_SHARED * len(answer)):
                 best = max(best, common_subsequence(item, text))
         if best >= SHARED * len(item):
             yield d, i, best
@@ -219,7 +244,7 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     idf = None
     while items := list(islice(rows, BLOCK_ITEMS)):
         idf = inverse_document_frequencies(docs) if idf is None else idf
-        shared = spark.sparkContext.broadcast([_Index(s, idf, spark) for s in _spaces(items)])
+        shared = spark.sparkContext.broadcast(build_spaces(spark, items, idf))
 
         def search(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             for chunk in text_chunks(batches, "text", 2 << 20):
