@@ -2,18 +2,16 @@
 
 - distinct counts: HyperLogLog++ (``approx_count_distinct``);
 - quantiles: Greenwald-Khanna summaries (``percentile_approx``), merged map-side;
-- heavy hitters: Misra-Gries summaries built per partition on Arrow batches, merged by a
-  distributed sum and one global cut.
+- heavy hitters: frequent-items sketches (``approx_top_k``), merged map-side.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 
 def approx_distinct_per_key(df: DataFrame, key: str | list[str], value: str,
@@ -44,49 +42,19 @@ def approx_quantiles_per_key(df: DataFrame, key: str | list[str] | None, value:
         *keys, F.inline(F.arrays_zip(q_arr.alias("q"), F.col("_ls_v").alias(out))))
 
 
-def _misra_gries(capacity: int, value: str):
-    """Per-partition Misra-Gries summary with at most ``capacity`` counters."""
-
-    def summarize(batches):
-        counters: dict = {}
-        for pdf in batches:
-            batch = pdf[value].value_counts(dropna=True)
-            for item, cnt in batch.items():
-                counters[item] = counters.get(item, 0) + int(cnt)
-            if len(counters) > capacity:
-                # Subtract the (capacity + 1)-th largest count from all, keep the positives.
-                cut = sorted(counters.values(), reverse=True)[capacity]
-                counters = {k: c - cut for k, c in counters.items() if c > cut}
-        if counters:
-            yield pd.DataFrame({value: list(counters.keys()),
-                                "_ls_c": list(counters.values())})
-
-    return summarize
-
-
 def heavy_hitters(df: DataFrame, value: str, min_share: float = 0.01,
-                  capacity: int = 1000, out: str = "count_estimate") -> DataFrame:
+                  out: str = "count_estimate") -> DataFrame:
     """Values holding at least ``min_share`` of the non-NULL rows, with count estimates.
 
-    Each partition keeps a Misra-Gries summary of ``capacity`` counters; summaries are added per
-    value and cut once more at the (capacity + 1)-th largest total. Every estimate undercounts
-    by at most n / (capacity + 1), so with ``capacity`` >= 4 / ``min_share`` the cut at
-    3/4 of the share returns every value at or above ``min_share`` and none below half of it.
+    Frequent-items sketches are built per task and merged in one aggregate that also counts the
+    rows. They track enough items for estimates within a quarter of ``min_share`` of all rows, so
+    the cut at 3/4 of the share returns every value at or above it and none below half of it.
     """
-    src = df.select(value).where(F.col(value).isNotNull())
-    field = src.schema[value]
-    summary_schema = T.StructType([T.StructField(value, field.dataType, True),
-                                   T.StructField("_ls_c", T.LongType(), False)])
-    partial = src.mapInPandas(_misra_gries(capacity, value), summary_schema)
-    # At most partitions * capacity rows; materialised once so the Python pass runs once.
-    merged = partial.groupBy(value).agg(F.sum("_ls_c").alias("_ls_c")).checkpoint(eager=True)
-    # Two scalars reach the driver: the row count and the (capacity + 1)-th largest merged
-    # count, a top-k read of a table with at most partitions * capacity rows.
-    n = src.count()
-    top = merged.select("_ls_c").orderBy(F.col("_ls_c").desc()).limit(capacity + 1).collect()
-    cut = top[-1]["_ls_c"] if len(top) > capacity else 0
-    # Each estimate undercounts by at most n / (capacity + 1); adding half of that centres it.
-    estimate = F.round(F.col("_ls_c") - F.lit(cut) + F.lit(n / (2 * (capacity + 1)))).cast("long")
-    return (merged.where(F.col("_ls_c") > F.lit(cut))
-            .select(value, estimate.alias(out))
-            .where(F.col(out) >= F.lit(0.75 * min_share * n)))
+    most = math.ceil(2 / min_share)
+    tracked = math.ceil(16 / min_share)
+    summary = df.where(F.col(value).isNotNull()).agg(
+        F.expr(f"approx_top_k(`{value}`, {most}, {tracked})").alias("_ls_top"),
+        F.count(F.lit(1)).alias("_ls_n"))
+    return (summary.select("_ls_n", F.explode("_ls_top").alias("_ls_item"))
+            .where(F.col("_ls_item.count") >= 0.75 * min_share * F.col("_ls_n"))
+            .select(F.col("_ls_item.item").alias(value), F.col("_ls_item.count").alias(out)))

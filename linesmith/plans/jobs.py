@@ -3,7 +3,8 @@
 Each job takes its input and output paths as arguments, fails if the output folder exists (Spark's
 ``errorifexists`` mode), raises on any failure, and returns the rows it wrote as a DataFrame.
 Malformed input lines go to a quarantine table (parquet) with their file and text rather than
-being silently lost; ``on_error="fail"`` stops at the first one instead.
+being silently lost; ``on_error="fail"`` stops at the first one instead. The quarantine is written
+after the result, so a job that fails before it can be repeated with the same arguments.
 
 Results that are both written and returned are checkpointed first (numbered results already are,
 inside ``position_rows``), so the heavy part of the plan runs once.
@@ -65,11 +66,11 @@ def yearly_max_temperature(spark: SparkSession, input_dir: str, output_dir: str,
                            on_error: str = "drop") -> DataFrame:
     """Highest temperature per year from fixed-width readings, written ``year TAB max``."""
     lines = _input_lines(spark, input_dir)
-    _quarantine(parsing.weather_line_rejects(lines).drop("row_id"),
-                quarantine_dir or _default_quarantine(output_dir))
     readings = parsing.parse_fixed_width(lines, on_error=on_error)
     result = agg.max_by_key(readings, "year", "temperature").checkpoint(eager=True)
     write_tsv_sorted(result, output_dir, ["year"])
+    _quarantine(parsing.weather_line_rejects(lines).drop("row_id"),
+                quarantine_dir or _default_quarantine(output_dir))
     return result
 
 
@@ -80,10 +81,10 @@ def yearly_max_digit(spark: SparkSession, input_dir: str, output_dir: str,
     digits_ok = (F.length("line") >= 10) & F.substring("line", 5, 6).rlike(r"^[0-9]{6}\z")
     rejects = lines.where(~F.coalesce(digits_ok, F.lit(False))).select(
         "file_path", "line", F.lit("malformed").alias("reason"))
-    _quarantine(rejects, quarantine_dir or _default_quarantine(output_dir))
     result = agg.max_digit_by_key(parsing.explode_digits(lines, on_error=on_error)).checkpoint(
         eager=True)
     write_tsv_sorted(result, output_dir, ["year"])
+    _quarantine(rejects, quarantine_dir or _default_quarantine(output_dir))
     return result
 
 
@@ -94,11 +95,11 @@ def integer_sort(spark: SparkSession, input_dir: str, output_dir: str,
     Returns ``(position, label, value)`` with positions 1..n; duplicates stay.
     """
     lines = _input_lines(spark, input_dir)
-    _quarantine(parsing.int_line_rejects(lines).drop("row_id"),
-                quarantine_dir or _default_quarantine(output_dir))
     values = parsing.parse_ints(lines, on_error=on_error)
     ranked = ordering.sort_values(values, "value")
     write_tsv_in_position_order(ranked, output_dir, cols=["label", "value"])
+    _quarantine(parsing.int_line_rejects(lines).drop("row_id"),
+                quarantine_dir or _default_quarantine(output_dir))
     return ranked
 
 
@@ -107,12 +108,12 @@ def grandparents(spark: SparkSession, input_dir: str, output_dir: str,
     """Every grandchild-grandparent pair of the edge files, written under one header line."""
     raw = _input_lines(spark, input_dir)
     lines = drop_header_by_field(raw)
-    _quarantine(parsing.edge_line_rejects(lines).drop("row_id"),
-                quarantine_dir or _default_quarantine(output_dir))
     removed = F.col("line").isNull() | is_header_by_field("line")
     edges = parsing.parse_pairs(lines, on_error=on_error, excused=removed)
     pairs = joins.two_hop_join(edges).checkpoint(eager=True)
     write_tsv_header(pairs, output_dir, GRANDPARENT_HEADER)
+    _quarantine(parsing.edge_line_rejects(lines).drop("row_id"),
+                quarantine_dir or _default_quarantine(output_dir))
     return pairs
 
 
@@ -120,11 +121,11 @@ def factory_addresses(spark: SparkSession, input_dir: str, output_dir: str,
                       quarantine_dir: str | None = None, on_error: str = "drop") -> DataFrame:
     """Factories joined to addresses on the text id, written under one header line."""
     lines = _input_lines(spark, input_dir)
-    _quarantine(parsing.mixed_line_rejects(lines).drop("row_id"),
-                quarantine_dir or _default_quarantine(output_dir))
     factories, addresses = parsing.split_mixed(lines, on_error=on_error)
     pairs = joins.lookup_join(factories, addresses).checkpoint(eager=True)
     write_tsv_header(pairs, output_dir, FACTORY_ADDRESS_HEADER)
+    _quarantine(parsing.mixed_line_rejects(lines).drop("row_id"),
+                quarantine_dir or _default_quarantine(output_dir))
     return pairs
 
 

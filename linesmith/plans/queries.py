@@ -337,7 +337,7 @@ def approx_temperature_quantiles(spark: SparkSession, base: str) -> DataFrame:
 def approx_heavy_parents(spark: SparkSession, base: str) -> DataFrame:
     """Parents holding at least 1 % of all child edges, with count estimates."""
     return approx.heavy_hitters(edge_pairs(spark, base), "parent", min_share=0.01,
-                                capacity=1000, out="count_estimate")
+                                out="count_estimate")
 
 
 def approx_int_deciles(spark: SparkSession, base: str) -> DataFrame:

@@ -27,6 +27,10 @@ DEFAULT_CONF = {
 }
 
 
+#: Scratch folders named in this run.
+_made: set[str] = set()
+
+
 def build_session(master: str | None = None, app_name: str = "linesmith",
                   shuffle_partitions: int | None = None,
                   extra: dict[str, str] | None = None) -> SparkSession:
@@ -67,7 +71,9 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A fresh, not yet existing path under the shared checkpoint folder."""
-    return f"{checkpoint_root(spark)}/linesmith-{purpose}-{uuid.uuid4().hex[:12]}"
+    path = f"{checkpoint_root(spark)}/linesmith-{purpose}-{uuid.uuid4().hex[:12]}"
+    _made.add(path)
+    return path
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -76,11 +82,9 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def remove_scratch(spark: SparkSession, path: str) -> None:
-    """Delete a folder this package created under the checkpoint folder (and nothing else)."""
-    root = checkpoint_root(spark)
-    name = path.rstrip("/").rsplit("/", 1)[-1]
-    if not path.startswith(root + "/") or not name.startswith("linesmith-"):
-        raise ValueError(f"refusing to delete {path!r}: not a scratch folder of this package")
+    """Delete a folder that ``scratch_path`` named in this run (and nothing else)."""
+    if path not in _made:
+        raise ValueError(f"refusing to delete {path!r}: not a scratch folder of this run")
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
