@@ -1,10 +1,11 @@
-"""Benchmark passages in documents, also paraphrased, by latent semantic retrieval.
+"""Benchmark items in documents, also paraphrased, by the words that both share.
 
-Benchmark items are cut into passages and weighted by TF-IDF, with document frequencies counted over
-the whole corpus. A randomised singular value decomposition of these passages gives the latent space
-in which every passage of every document is compared with them. Passages that come close are checked
-word by word: a longest common subsequence must cover most of the item, and its answer (the last
-words) must be there too.
+Documents are compared with each item in overlapping windows of two to four times its length. A bit
+for each word of the item tells whether the window has it, so a window with too few of them is ruled
+out whatever the order, and no window that could match is missed. In the others a longest common
+subsequence must cover most of the item, and its answer (the last words) must be there too. Shared
+words must also carry enough of the item's weight, by inverse document frequencies: common words
+alone don't make a find of a question about something rare.
 
 The benchmark is searched for in blocks of bounded size, so no part of the work depends on it being
 small.
@@ -20,22 +21,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linesmith.llm.words import Words, ragged, split_words, text_chunks
+from linesmith.llm.words import Words, split_words, text_chunks
 
-#: Passages are two neighbouring half passages of this many words.
-HALF = 16
 TERM_BITS = 18
-#: Items searched for in one pass over the documents. They share latent spaces of about as many
-#: passages as dimensions, so that little of any passage is lost.
+#: Items searched for in one pass over the documents.
 BLOCK_ITEMS = 2500
-#: Dimensions of a latent space, and power iterations that sharpen it.
-RANK, ITERATIONS = 256, 2
-#: Least cosine of a candidate; recall against brute force is tested.
-COSINE = 0.4
-#: Terms of more than this share of the documents say nothing about a passage and weigh nothing.
-FREQUENT, LEAST_WEIGHT = 0.1, 0.01
-#: Least share of an item's words in common order, and of its last words.
-SHARED, ANSWER_WORDS, ANSWER_SHARED = 0.6, 5, 0.6
+#: A window is this many steps long; an item has two to four steps.
+WINDOW_STEPS = 8
+#: Least share of an item's words in common order, of its last words, and of its weight.
+SHARED, ANSWER_WORDS, ANSWER_SHARED, WEIGHT_SHARED = 0.6, 5, 0.6, 0.5
+#: Weight of a word that every document has.
+LEAST_WEIGHT = 0.01
 
 
 def _lower(words: Words) -> Words:
@@ -70,97 +66,42 @@ def inverse_document_frequencies(docs: DataFrame) -> np.ndarray:
             .agg(F.sum("n").alias("n")).toPandas())
     counts = np.zeros(1 << TERM_BITS)
     counts[rows.term[rows.term >= 0]] = rows.n[rows.term >= 0]
-    return term_weights(counts, int(rows.n[rows.term < 0].sum()))
-
-
-def term_weights(counts: np.ndarray, total: int) -> np.ndarray:
-    """Inverse document frequencies; close to zero for frequent terms unless the corpus is tiny."""
-    weights = np.log((total + 1) / (counts + 0.5)).clip(LEAST_WEIGHT)
-    return np.where(counts > max(FREQUENT * total, 20), LEAST_WEIGHT, weights).astype(np.float32)
-
-
-def _halves(words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """Where each half passage begins, and its document."""
-    per_doc = -(-words.counts // HALF)
-    doc = np.repeat(np.arange(len(per_doc)), per_doc)
-    inside = np.arange(len(doc)) - np.repeat(np.cumsum(per_doc) - per_doc, per_doc)
-    return words.first[doc] + inside * HALF, doc
-
-
-def _pairs(values: np.ndarray, doc: np.ndarray) -> np.ndarray:
-    """Sums over each half passage and the next one of the same document."""
-    both = values.copy()
-    same = np.flatnonzero(doc[1:] == doc[:-1])
-    both[same] += values[same + 1]
-    return both
+    total = int(rows.n[rows.term < 0].sum())
+    return np.log((total + 1) / (counts + 0.5)).clip(LEAST_WEIGHT)
 
 
 class _Index:
-    """Items that share a latent space: their words, terms and passages in it."""
+    """Items with a common step: their words, and a bit for each place that a word has in them."""
 
-    def __init__(self, items: list[tuple[int, str]], idf: np.ndarray):
-        self.ids = [i for i, _ in items]
+    def __init__(self, items: list[tuple[int, str]], step: int, idf: np.ndarray):
+        self.ids, self.step = [i for i, _ in items], step
         words = _lower(split_words(pa.array([t for _, t in items])))
-        hashes = words.hashes()
+        hashes, self.size = words.hashes(), words.counts
         self.words = [hashes[a:b].tolist() for a, b in zip(words.first, words.first[1:])]
-        used, column = np.unique(_terms(hashes), return_inverse=True)
-        self.idf, self.column = idf, np.full(1 << TERM_BITS, -1, np.int32)
-        self.column[used] = np.arange(len(used))
-        at, doc = _halves(words)
-        # Passages of an item: each half with the next, but for a last half that the one before covers.
-        last = np.append(doc[1:] != doc[:-1], True)
-        alone = np.append(True, doc[1:] != doc[:-1])
-        keep = np.flatnonzero(~last | alone)
-        end = np.minimum(at + 2 * HALF, words.first[doc + 1])
-        self.item, size = doc[keep], (end - at)[keep]
-        self.offset = (at - words.first[doc])[keep]
-        entry = ragged(at[keep], size)
-        self.used = used
-        #: The TF-IDF matrix of the passages as row, column and weight.
-        self.matrix = (np.repeat(np.arange(len(keep)), size), column[entry], idf[_terms(hashes[entry])])
-
-    def enter(self, basis: np.ndarray) -> None:
-        """Place the passages in the latent space that ``basis`` spans."""
-        row, column, weight = self.matrix
-        used, idf = self.used, self.idf
-        vectors = np.zeros((len(self.item), basis.shape[1]), np.float32)
-        np.add.at(vectors, row, basis[column] * weight[:, None])
-        norms = np.sqrt(np.bincount(row, weight ** 2, len(self.item)))
-        self.vectors = vectors / norms[:, None]
-        # What each word adds to its passage; the last row is for frequent and unknown ones.
-        self.addends = np.pad(idf[used][:, None] * basis, ((0, 1), (0, 0)))
-        self.column[used[idf[used] <= LEAST_WEIGHT]] = -1
-
-
-def leading_directions(row: np.ndarray, column: np.ndarray, weight: np.ndarray) -> np.ndarray:
-    """Leading right singular vectors of a sparse matrix, by random projection and power iterations."""
-    rows, terms = row.max() + 1, column.max() + 1
-    rank = min(RANK, rows, terms)
-    basis = np.linalg.qr(np.random.default_rng(0).standard_normal((terms, rank)))[0]
-    for _ in range(ITERATIONS + 1):
-        left, right = np.zeros((rows, rank)), np.zeros((terms, rank))
-        np.add.at(left, row, basis[column] * weight[:, None])
-        np.add.at(right, column, left[row] * weight[:, None])
-        basis = np.linalg.qr(right)[0]
-    return basis.astype(np.float32)
-
-
-def build_spaces(spark, items: list[tuple[int, str]], idf: np.ndarray) -> list[_Index]:
-    """The items in their latent spaces, whose decompositions are spread over tasks in one job."""
-    spaces = [_Index(group, idf) for group in _spaces(items)]
-    columns = [np.concatenate([x.matrix[i] for x in spaces]) for i in range(3)]
-    number = np.repeat(np.arange(len(spaces)), [len(x.matrix[0]) for x in spaces])
-    entries = spark.createDataFrame(pa.table([number, *columns], ["space", "row", "column", "weight"]))
-
-    def decompose(table: pa.Table) -> pa.Table:
-        basis = leading_directions(*(table[c].to_numpy() for c in ("row", "column", "weight")))
-        return pa.table({"space": table["space"][:1], "rank": [basis.shape[1]],
-                         "basis": pa.array([basis.tobytes()], pa.binary())})
-
-    found = entries.groupBy("space").applyInArrow(decompose, "space long, rank long, basis binary")
-    for space, rank, basis in found.collect():  # no more than the spaces of one block
-        spaces[space].enter(np.frombuffer(basis, np.float32).reshape(-1, rank))
-    return spaces
+        self.weights = [idf[_terms(hashes[a:b])].tolist() for a, b in zip(words.first, words.first[1:])]
+        self.needed = np.ceil(SHARED * self.size).astype(np.int64)
+        # An item has a column for every 64 words.
+        columns = -(-self.size // 64)
+        self.column = np.cumsum(columns) - columns
+        place = np.arange(len(hashes)) - np.repeat(words.first[:-1], self.size)
+        column = np.repeat(self.column, self.size) + place // 64
+        bit = np.uint64(1) << (place % 64).astype(np.uint64)
+        used, row = np.unique(_terms(hashes), return_inverse=True)
+        # The last row is for words that no item has.
+        self.row = np.full(1 << TERM_BITS, len(used), np.int32)
+        self.row[used] = np.arange(len(used))
+        self.bits = np.zeros((len(used) + 1, int(columns.sum())), np.uint64)
+        np.bitwise_or.at(self.bits, (row, column), bit)
+
+
+def build_indexes(items: list[tuple[int, str]], idf: np.ndarray) -> list[_Index]:
+    """The items in groups of similar length, small enough for a short row of bits per word."""
+    groups: dict[int, list[tuple[int, str]]] = {}
+    counts = split_words(pa.array([t for _, t in items])).counts.tolist()
+    for item, n in zip(items, counts):
+        groups.setdefault(1 << max(n.bit_length() - 2, 0), []).append(item)
+    return [_Index(group[i:i + 64], step, idf) for step, group in sorted(groups.items())
+            for i in range(0, len(group), 64)]
 
 
 def common_subsequence(item: list[int], text: list[int]) -> int:
@@ -176,56 +117,54 @@ def common_subsequence(item: list[int], text: list[int]) -> int:
     return len(item) - row.bit_count()
 
 
-def _spaces(items: list[tuple[int, str]]) -> Iterator[list[tuple[int, str]]]:
-    """The items in groups of about ``RANK`` passages."""
-    ends = np.cumsum([1 + len(text.split()) // HALF for _, text in items])
-    for group in np.split(np.arange(len(items)), np.flatnonzero(np.diff(ends // RANK)) + 1):
-        yield [items[i] for i in group]
+def _windows(words: Words, row: np.ndarray, index: _Index) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where each window begins, its document, and the bits of the item words it has."""
+    step = index.step
+    per_doc = -(-words.counts // step)
+    doc = np.repeat(np.arange(len(per_doc)), per_doc)
+    at = words.first[doc] + (np.arange(len(doc)) - np.repeat(np.cumsum(per_doc) - per_doc, per_doc)) * step
+    place = at[:, None] + np.arange(step)
+    entry = np.where(place < words.first[doc + 1][:, None], row[np.minimum(place, len(row) - 1)],
+                     len(index.bits) - 1)
+    there = np.empty((len(at), index.bits.shape[1]), np.uint64)
+    for i in range(0, len(at), 256):  # few enough at once for the processor's cache
+        part = there[i:i + 256]
+        np.take(index.bits, entry[i:i + 256, 0], axis=0, out=part, mode="clip")
+        for column in entry[i:i + 256, 1:].T:
+            part |= index.bits.take(column, axis=0, mode="clip")
+    reach = 1
+    while reach < WINDOW_STEPS:
+        # A window doesn't go on in the next document.
+        more = there[reach:] * (doc[reach:] == doc[:-reach])[:, None]
+        there[:-reach] |= more
+        reach *= 2
+    return at, doc, there
 
 
 def _matches(words: Words, hashes: np.ndarray, index: _Index) -> Iterator[tuple[int, int, int]]:
-    """Document, item and shared words of confirmed passages."""
-    term = _terms(hashes)
-    at, doc = _halves(words)
-    if not len(at):
-        return
-    idf, column = index.idf[term], index.column[term]
-    norms = np.sqrt(_pairs(np.add.reduceat(idf ** 2, at), doc))
-    # No cosine exceeds the share of a passage's weight that lies on the benchmark's terms.
-    energy = np.sqrt(_pairs(np.add.reduceat(np.where(column >= 0, idf ** 2, 0), at), doc))
-    near = energy >= COSINE * norms
-    same = doc[1:] == doc[:-1]
-    wanted = np.flatnonzero(near | np.append(False, near[:-1] & same))
-    if not len(wanted):
+    """Document, item and shared words of confirmed windows."""
+    if not len(hashes):
         return
-    # Words of a half passage side by side; places past its end or without weight add nothing.
-    place = at[wanted][:, None] + np.arange(HALF)
-    inside = place < words.first[doc[wanted] + 1][:, None]
-    entry = np.where(inside, column[np.minimum(place, len(column) - 1)], -1)
-    total = index.addends[entry[:, 0]]
-    for i in range(1, HALF):
-        total += index.addends[entry[:, i]]
-    sums = np.zeros((len(at), total.shape[1]), np.float32)
-    sums[wanted] = total
-    near = np.flatnonzero(near)
-    cosine = (_pairs(sums, doc)[near] / norms[near][:, None]) @ index.vectors.T
-    tried: dict[tuple[int, int], list[int]] = {}
-    for p, q in zip(*np.nonzero(cosine >= COSINE)):
-        place = int(at[near[p]]) - int(index.offset[q])
-        tried.setdefault((int(doc[near[p]]), int(index.item[q])), []).append(place)
-    for (d, i), places in tried.items():
-        item, best = index.words[i], 0
-        for place in sorted({x // HALF for x in places}):
-            low = max(place * HALF - HALF, int(words.first[d]))
-            text = hashes[low:min(low + 2 * len(item) + 4 * HALF, int(words.first[d + 1]))].tolist()
-            answer, there = item[-ANSWER_WORDS:], set(text)
-            # Words that are there at all bound those in common order.
-            if (sum(w in there for w in answer) >= ANSWER_SHARED * len(answer)
-                    and sum(w in there for w in item) >= SHARED * len(item)
-                    and common_subsequence(answer, text) >= ANSWER_SHARED * len(answer)):
-                best = max(best, common_subsequence(item, text))
-        if best >= SHARED * len(item):
-            yield d, i, best
+    at, doc, there = _windows(words, index.row[_terms(hashes)], index)
+    shared = np.bitwise_count(there)
+    if shared.shape[1] > len(index.ids):
+        shared = np.add.reduceat(shared, index.column, axis=1, dtype=np.int64)
+    found = np.flatnonzero(shared >= index.needed.astype(shared.dtype))
+    best: dict[tuple[int, int], int] = {}
+    for p, i in zip(*(x.tolist() for x in np.divmod(found, len(index.ids)))):
+        item, weights, d = index.words[i], index.weights[i], int(doc[p])
+        if best.get((d, i)) == len(item):
+            continue
+        text = hashes[at[p]:min(at[p] + WINDOW_STEPS * index.step, words.first[d + 1])].tolist()
+        answer, known = item[-ANSWER_WORDS:], set(text)
+        # Words that are there at all bound those in common order.
+        if (sum(w in known for w in answer) >= ANSWER_SHARED * len(answer)
+                and sum(x for w, x in zip(item, weights) if w in known) >= WEIGHT_SHARED * sum(weights)
+                and common_subsequence(answer, text) >= ANSWER_SHARED * len(answer)
+                and (n := common_subsequence(item, text)) >= SHARED * len(item)):
+            best[d, i] = max(best.get((d, i), 0), n)
+    for (d, i), n in best.items():
+        yield d, i, n
 
 
 def find_benchmark_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -244,7 +183,7 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     idf = None
     while items := list(islice(rows, BLOCK_ITEMS)):
         idf = inverse_document_frequencies(docs) if idf is None else idf
-        shared = spark.sparkContext.broadcast(build_spaces(spark, items, idf))
+        shared = spark.sparkContext.broadcast(build_indexes(items, idf))
 
         def search(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             for chunk in text_chunks(batches, "text", 2 << 20):

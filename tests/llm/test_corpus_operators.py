@@ -219,6 +219,20 @@ def test_benchmark_items_are_found_paraphrased_too(spark):
     assert decontaminate.find_benchmark_items(docs, benchmark.limit(0)).count() == 0
 
 
+def test_benchmark_items_of_frequent_words_are_found(spark):
+    common = [f"w{i}" for i in range(60)]
+    texts = []
+    for i in range(240):
+        shuffled = random.Random(i).sample(common, 60)
+        texts.append((i, " ".join(shuffled * 2)))
+    item = " ".join(random.Random(999).sample(common, 24))
+    texts[7] = (7, texts[7][1] + " " + item + " " + texts[8][1])
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    got = decontaminate.find_benchmark_items(
+        docs, spark.createDataFrame([(1, item)], "item_id long, text string")).collect()
+    assert [(r.doc_id, r.shared_words) for r in got] == [(7, 24)]
+
+
 def test_language_model_beats_word_frequencies(spark, docs, empty):
     rows = [(i, " ".join(["ga bu", "zo meu"][k % 2] for k in range(i % 7 + 20)), i % 4 != 0) for i in range(200)]
     scores = maxent_lm.score_documents(spark.createDataFrame(rows, "doc_id long, text string, train boolean"))
