@@ -233,6 +233,16 @@ def test_benchmark_items_of_frequent_words_are_found(spark):
     assert [(r.doc_id, r.shared_words) for r in got] == [(7, 24)]
 
 
+def test_short_benchmark_items_are_found_in_long_texts(spark):
+    items = [(i, prose(500 + i, 1 + i % 9)) for i in range(45)]
+    texts = [(i, f"{prose(600 + i, 40 + i)} {item} {prose(700 + i, 60)}") for i, item in items]
+    got = decontaminate.find_benchmark_items(
+        spark.createDataFrame(texts, "doc_id long, text string"),
+        spark.createDataFrame(items, "item_id long, text string")).collect()
+    whole = {(r.doc_id, r.item_id) for r in got if r.shared_words == r.item_words}
+    assert {(i, i) for i, _ in items} <= whole
+
+
 def test_language_model_beats_word_frequencies(spark, docs, empty):
     rows = [(i, " ".join(["ga bu", "zo meu"][k % 2] for k in range(i % 7 + 20)), i % 4 != 0) for i in range(200)]
     scores = maxent_lm.score_documents(spark.createDataFrame(rows, "doc_id long, text string, train boolean"))
