@@ -8,7 +8,9 @@ to agree follows edit similarity rather than mere overlap.
 Documents that share a sample are not paired with one another but with one of them. The pick is the
 same in every sample that holds it, and at first each document is compared only with the pick it
 shares most samples with, so a group of copies costs as many comparisons as it has members. Rounds
-with several other picks follow between documents that are still apart, until one joins nothing more.
+with several other picks follow between documents still apart, as long as many comparisons succeed.
+What is left then shares samples across classes, as texts from one template do. There every pair that
+has enough shingles in common is compared: such texts share one of their rarest shingles.
 """
 
 from __future__ import annotations
@@ -28,9 +30,12 @@ from linesmith.session import scratch_path
 SHINGLE, SIMILARITY = 5, 0.8
 #: With 24 samples of 5 shingles, documents at the least similarity agree on one in 9999 of 10000.
 SAMPLES, SAMPLE_SIZE = 24, 5
-#: Members that each sample's documents are compared with in later rounds; samples of no more
-#: documents than that are then compared in full.
+#: Members that each sample's documents are compared with in later rounds.
 LATER_PICKS = 8
+#: Share of similar pairs from which another such round is worth it; the rest is compared in full.
+FRUITFUL = 0.1
+#: Shingles are counted in this many buckets to tell rare ones.
+COUNT_BITS = 18
 _MULTIPLIERS = mix(np.arange(1, SAMPLES + 1, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -113,6 +118,72 @@ def _candidates(apart: DataFrame, seeds: range) -> DataFrame:
             .groupBy(F.col("text_hash").alias("a"), F.col("pick.b").alias("b")).agg(F.count("*").alias("n")))
 
 
+def _buckets(shingles: np.ndarray) -> np.ndarray:
+    return (shingles >> np.uint64(64 - COUNT_BITS)).astype(np.int64)
+
+
+def _rare_shingles(texts: DataFrame) -> DataFrame:
+    """``text_hash``, ``class``, ``size``, ``shingle`` and ``rarest`` of each text's rarest shingles.
+
+    With all shingles in one order, two similar texts have one in common among the first of each: as
+    many as the longer text may lack, and in the shorter text only those marked ``rarest``.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(1 << COUNT_BITS, np.int64)
+        for chunk in text_chunks(batches, "text"):
+            words = split_words(chunk.column("text"))
+            counts += np.bincount(_buckets(labelled_shingles(words.hashes(), words.first)[0]),
+                                  minlength=len(counts))
+        used = np.flatnonzero(counts)
+        yield pa.record_batch([pa.array(used), pa.array(counts[used])], ["bucket", "n"])
+
+    rows = (texts.select("text").mapInArrow(count, "bucket long, n long").groupBy("bucket")
+            .agg(F.sum("n").alias("n")).toPandas())
+    counts = np.zeros(1 << COUNT_BITS, np.int64)
+    counts[rows.bucket] = rows.n
+    shared = texts.sparkSession.sparkContext.broadcast(counts)
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in text_chunks(batches, "text"):
+            words = split_words(chunk.column("text"))
+            shingles, first = labelled_shingles(words.hashes(), words.first)
+            size = np.diff(first)
+            doc = np.repeat(np.arange(len(size)), size)
+            order = np.lexsort((shingles, shared.value[_buckets(shingles)], doc))
+            rank = np.arange(len(order)) - first[doc]
+            # The margin keeps rounding from raising a whole number.
+            wide = size - np.ceil(SIMILARITY * size - 1e-6)
+            narrow = size - np.ceil(2 * SIMILARITY / (1 + SIMILARITY) * size - 1e-6)
+            keep = np.flatnonzero(rank <= wide[doc])
+            at = pa.array(doc[keep])
+            yield pa.record_batch(
+                [chunk.column("text_hash").take(at), chunk.column("class").take(at), pa.array(size[doc[keep]]),
+                 pa.array(shingles[order[keep]].view(np.int64)), pa.array(rank[keep] <= narrow[doc[keep]])],
+                ["text_hash", "class", "size", "shingle", "rarest"])
+
+    return texts.select("text_hash", "class", "text").mapInArrow(
+        pick, "text_hash long, class long, size long, shingle long, rarest boolean")
+
+
+def _remaining(apart: DataFrame, texts: DataFrame) -> DataFrame:
+    """All pairs ``(a, b)`` of texts from different classes with enough shingles in common to be similar."""
+    rare = _kept(_rare_shingles(apart.select("text_hash", "class").distinct().join(texts, "text_hash")),
+                 "rare-shingles")
+    mixed = rare.groupBy("shingle").agg(F.min("class").alias("low"), F.max("class").alias("high")).where(
+        "low < high").select("shingle")
+    # Members of one class stay together, so that they are not paired with one another.
+    members = rare.join(mixed, "shingle").groupBy("shingle", "class").agg(
+        F.collect_list(F.struct("text_hash", "size", "rarest")).alias("members"))
+    other = members.withColumnsRenamed({"class": "other_class", "members": "others"})
+    return (members.join(other, "shingle").where("class < other_class")
+            .select(F.explode("members").alias("x"), "others").select("x", F.explode("others").alias("y"))
+            .where("least(x.size, y.size) >= %s * greatest(x.size, y.size)" % SIMILARITY)
+            .where("x.rarest and x.size <= y.size or y.rarest and y.size <= x.size")
+            .select(F.greatest("x.text_hash", "y.text_hash").alias("a"),
+                    F.least("x.text_hash", "y.text_hash").alias("b")).distinct())
+
+
 def _confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs ``(a, b)`` of text hashes whose texts are similar enough."""
     both = (pairs.join(texts.withColumnsRenamed({"text_hash": "a", "text": "text_a"}), "a")
@@ -132,6 +203,12 @@ def _confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return both.select("a", "b", "text_a", "text_b").mapInArrow(confirm, "a long, b long")
 
 
+def _without(pairs: DataFrame, tried: list[DataFrame]) -> DataFrame:
+    for earlier in tried:
+        pairs = pairs.join(earlier, ["a", "b"], "left_anti")
+    return pairs
+
+
 def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``text_hash`` (xxhash64 of the text) and ``class_id`` for each row of ``docs``.
 
@@ -171,23 +248,27 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     likeliest = (_candidates(apart, range(1)).groupBy("a").agg(F.max(F.struct("n", "b")).alias("pick"))
                  .select("a", "pick.b"))
     classes = connected_components(_confirmed(likeliest, texts), "a", "b")
-    seed, tried = 0, []
+    seed, tried, fruitful = 0, [], True
     while True:
         placed = apart.drop("class").join(classes, apart["text_hash"] == classes["node"], "left").select(
             *apart.drop("class").columns, F.coalesce("component", "text_hash").alias("class"))
         mixed = (placed.groupBy("function", "sample").agg(F.min("class").alias("low"), F.max("class").alias("high"))
                  .where("low < high").select("function", "sample"))
         apart = _kept(placed.join(mixed, ["function", "sample"]), "shared-samples")
+        if not fruitful or apart.isEmpty():
+            break
         pairs = (_candidates(apart, range(seed, seed + LATER_PICKS))
                  .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
-        for earlier in tried:
-            pairs = pairs.join(earlier, ["a", "b"], "left_anti")
-        tried.append(_kept(pairs, "pairs"))
+        tried.append(_kept(_without(pairs, tried), "pairs"))
         links = _kept(_confirmed(tried[-1], texts), "links")
-        if links.isEmpty():
-            break
-        classes = connected_components(classes.union(links), "node", "component")
+        joined = links.count()
+        fruitful = joined > 0 and joined >= FRUITFUL * tried[-1].count()
+        if joined:
+            classes = connected_components(classes.union(links), "node", "component")
         seed += LATER_PICKS
+    if not apart.isEmpty():
+        links = _kept(_confirmed(_without(_remaining(apart, texts), tried), texts), "links")
+        classes = connected_components(classes.union(links), "node", "component")
 
     named = (distinct.join(classes, distinct["text_hash"] == classes["node"], "left")
              .select("text_hash", "doc_id", F.coalesce("component", "text_hash").alias("class")))

@@ -106,6 +106,20 @@ def test_a_large_group_of_near_copies_stays_together(spark):
     assert {r.class_id for r in rows} == {0}
 
 
+def test_similar_texts_of_one_template_are_linked(spark):
+    """Two texts each change the same three places; other texts share one of them at most."""
+    template, texts = prose(6, 200).split(), []
+    for i in range(2 * 169):
+        x, y = divmod(i // 2, 13)
+        text = list(template)
+        for place in (x, 13 + y, 26 + (x + y) % 13):
+            text[5 * place + 4] = f"own{i}at{place}"
+        texts.append(" ".join(text))
+    rows = near_dedup.near_duplicate_classes(spark.createDataFrame(
+        list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: r.class_id for r in rows} == {i: i // 2 * 2 for i in range(2 * 169)}
+
+
 def test_repeated_passages_go(docs, empty):
     first: dict[tuple, int] = {}
     rows = docs.collect()
