@@ -74,6 +74,13 @@ def order_samples(shingles: np.ndarray) -> np.ndarray:
         for column in shingles[picked].T:
             total = mix(total + column)
         out.append(total)
+    # A text of 4 shingles is similar to one of 5 that has them all, and else only to equal ones.
+    if len(shingles) in (SAMPLE_SIZE - 1, SAMPLE_SIZE):
+        total = np.zeros(SAMPLE_SIZE, np.uint64)
+        fours = [np.delete(shingles, i) if len(shingles) == SAMPLE_SIZE else shingles for i in range(SAMPLE_SIZE)]
+        for column in np.array(fours).T:
+            total = mix(total + column)
+        out.append(total)
     return np.concatenate(out)
 
 

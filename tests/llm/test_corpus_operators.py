@@ -106,6 +106,16 @@ def test_a_large_group_of_near_copies_stays_together(spark):
     assert {r.class_id for r in rows} == {0}
 
 
+def test_a_word_added_to_a_short_text_keeps_it_similar(spark):
+    texts = []
+    for i in range(20):
+        text = prose(800 + i, 8)
+        texts += [text, text + " more" if i % 2 else "more " + text]
+    rows = near_dedup.near_duplicate_classes(spark.createDataFrame(
+        list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: r.class_id for r in rows} == {i: i // 2 * 2 for i in range(40)}
+
+
 def test_similar_texts_of_one_template_are_linked(spark):
     """Two texts each change the same three places; other texts share one of them at most."""
     template, texts = prose(6, 200).split(), []
