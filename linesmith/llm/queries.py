@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linesmith.llm import (
-    decontaminate, language, maxent_lm, near_dedup, packing, quality_rules, site_quality,
-    substring_dedup, token_files, warc,
+    decontaminate, language, maxent_lm, near_dedup, packing, page_diff, quality_rules, resampling,
+    site_quality, substring_dedup, token_files, warc,
 )
 from linesmith.session import scratch_path
 from linesmith.sources.tables import read_table
@@ -117,3 +117,13 @@ def language_model_scores(spark: SparkSession, base: str) -> DataFrame:
     scores = maxent_lm.score_documents(docs)
     return scores.select("doc_id", (~F.col("train")).alias("held_out"), "n_tokens", "n_known",
                          "train_tokens", "base_score", "score")
+
+
+def resampled_documents(spark: SparkSession, base: str) -> DataFrame:
+    """All documents weighed by their likeness to the benchmark texts; the best 5 % are drawn."""
+    return resampling.resample(read_table(spark, base, "documents"), read_table(spark, base, "benchmark"))
+
+
+def page_main_texts(spark: SparkSession, base: str) -> DataFrame:
+    """Main text of all pages."""
+    return page_diff.main_texts(read_table(spark, base, "pages"))
