@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linesmith.operators.components import connected_components
-from linesmith.operators.skew import hot_keys, salted_join
+from linesmith.operators.skew import HotKeys, hot_keys, salted_join
 from linesmith.session import checkpoint_root, remove_scratch, scratch_path
 
 
@@ -60,6 +60,10 @@ SELECT n.node,
 FROM nodes n LEFT JOIN d ON n.node = d.node
 """
 
+GENERATION_HISTOGRAM_SQL = f"""
+SELECT depth, count(*) AS nodes FROM ({GENERATION_DEPTH_SQL}) GROUP BY depth
+"""
+
 FAMILY_COMPONENTS_SQL = f"""
 WITH RECURSIVE e AS ({_EDGE_SET_SQL}),
 adj AS (SELECT child AS u, parent AS v FROM e UNION SELECT parent, child FROM e),
@@ -76,13 +80,13 @@ SELECT node, component FROM lab
 """
 
 
-def _edge_set(edges: DataFrame, child: str, parent: str) -> DataFrame:
+def edge_set(edges: DataFrame, child: str, parent: str) -> DataFrame:
     """Distinct (child, parent) pairs: repeated edges act once."""
     return (edges.where(F.col(child).isNotNull() & F.col(parent).isNotNull())
             .select(F.col(child).alias("_ls_c"), F.col(parent).alias("_ls_p")).distinct())
 
 
-def _save(df: DataFrame) -> tuple[DataFrame, str]:
+def save_round(df: DataFrame) -> tuple[DataFrame, str]:
     """Materialise a round as a parquet table in the checkpoint folder and read it back.
 
     ``checkpoint()`` would keep the size estimate of the plan it replaces; over many rounds of
@@ -94,7 +98,7 @@ def _save(df: DataFrame) -> tuple[DataFrame, str]:
     return spark.read.parquet(path), path
 
 
-def _union(parts: list[DataFrame]) -> DataFrame:
+def union_all(parts: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), parts)
 
 
@@ -105,29 +109,29 @@ def _expand(seed: DataFrame, step, key: list[str], join_key: str) -> DataFrame:
     tables, so known rows are never rewritten. One job per round counts the new rows and finds the
     frontier's hot ``join_key`` values for the next round's salted join.
     """
-    frontier, _ = _save(seed)
-    hot, total = hot_keys(frontier, [join_key], with_total=True)
+    frontier, _ = save_round(seed)
+    hot = hot_keys(frontier, [join_key])
     parts = [frontier]
     round_no = 1
-    while total:
+    while hot.rows:
         round_no += 1
         found = step(frontier, round_no, hot)
-        fresh, _ = _save(found.join(_union(parts).select(*key), key, "left_anti"))
-        hot, total = hot_keys(fresh, [join_key], with_total=True)
-        if not total:
+        fresh, _ = save_round(found.join(union_all(parts).select(*key), key, "left_anti"))
+        hot = hot_keys(fresh, [join_key])
+        if not hot.rows:
             break
         parts.append(fresh)
         frontier = fresh
-    return _union(parts)
+    return union_all(parts)
 
 
 def ancestor_closure(edges: DataFrame, child: str = "child", parent: str = "parent") -> DataFrame:
     """Every (node, ancestor) reachable by one or more edges, with the fewest edges between."""
     checkpoint_root(edges.sparkSession)
-    e, _ = _save(_edge_set(edges, child, parent))
+    e, _ = save_round(edge_set(edges, child, parent))
     e_hot = hot_keys(e, ["_ls_c"])
 
-    def step(frontier: DataFrame, gen: int, hot: list) -> DataFrame:
+    def step(frontier: DataFrame, gen: int, hot: HotKeys) -> DataFrame:
         joined = salted_join(frontier.select("node", F.col("ancestor").alias("_ls_mid")), e,
                              [("_ls_mid", "_ls_c")], left_hot=hot, right_hot=e_hot)
         return (joined.select("node", F.col("_ls_p").alias("ancestor")).distinct()
@@ -141,13 +145,13 @@ def ancestor_closure(edges: DataFrame, child: str = "child", parent: str = "pare
 def cycle_members(edges: DataFrame, child: str = "child", parent: str = "parent") -> DataFrame:
     """Nodes that are their own ancestors, with the length of the shortest cycle through them."""
     checkpoint_root(edges.sparkSession)
-    e, path = _save(_edge_set(edges, child, parent))
+    e, path = save_round(edge_set(edges, child, parent))
     before, now = None, e.count()
     # Edges from founders or to childless nodes lie on no cycle; without them others become such.
     while now != before:
         kept = (e.join(e.select(F.col("_ls_c").alias("_ls_p")).distinct(), "_ls_p", "left_semi")
                 .join(e.select(F.col("_ls_p").alias("_ls_c")).distinct(), "_ls_c", "left_semi"))
-        rest, rest_path = _save(kept)
+        rest, rest_path = save_round(kept)
         remove_scratch(e.sparkSession, path)
         e, path, before, now = rest, rest_path, now, rest.count()
     closure = ancestor_closure(e, "_ls_c", "_ls_p")
@@ -169,12 +173,12 @@ def root_ancestors(edges: DataFrame, child: str = "child", parent: str = "parent
     end in a founder are ever built, not the whole ancestor closure.
     """
     checkpoint_root(edges.sparkSession)
-    e, _ = _save(_edge_set(edges, child, parent))
+    e, _ = save_round(edge_set(edges, child, parent))
     roots = _roots(e)
 
     e_hot = hot_keys(e, ["_ls_p"])
 
-    def step(frontier: DataFrame, _: int, hot: list) -> DataFrame:
+    def step(frontier: DataFrame, _: int, hot: HotKeys) -> DataFrame:
         joined = salted_join(e, frontier.select(F.col("node").alias("_ls_x"), "root"),
                              [("_ls_p", "_ls_x")], left_hot=e_hot, right_hot=hot)
         return joined.select(F.col("_ls_c").alias("node"), "root").distinct()
@@ -191,13 +195,13 @@ def generation_depth(edges: DataFrame, child: str = "child", parent: str = "pare
     A breadth-first search down from the founders: each node is settled once, at its depth.
     """
     checkpoint_root(edges.sparkSession)
-    e, _ = _save(_edge_set(edges, child, parent))
+    e, _ = save_round(edge_set(edges, child, parent))
     nodes = (e.select(F.col("_ls_c").alias("node"))
              .unionByName(e.select(F.col("_ls_p").alias("node"))).distinct())
 
     e_hot = hot_keys(e, ["_ls_p"])
 
-    def step(frontier: DataFrame, round_no: int, hot: list) -> DataFrame:
+    def step(frontier: DataFrame, round_no: int, hot: HotKeys) -> DataFrame:
         joined = salted_join(e, frontier.select(F.col("node").alias("_ls_x")),
                              [("_ls_p", "_ls_x")], left_hot=e_hot, right_hot=hot)
         return (joined.select(F.col("_ls_c").alias("node")).distinct()
@@ -208,10 +212,15 @@ def generation_depth(edges: DataFrame, child: str = "child", parent: str = "pare
     return nodes.join(settled, "node", "left").select("node", F.col("depth").cast("int"))
 
 
+def generation_histogram(edges: DataFrame, child: str = "child", parent: str = "parent") -> DataFrame:
+    """Number of nodes at each generation depth; those that reach no founder have depth NULL."""
+    return generation_depth(edges, child, parent).groupBy("depth").agg(F.count("*").alias("nodes"))
+
+
 def family_components(edges: DataFrame, child: str = "child", parent: str = "parent") -> DataFrame:
     """Connected groups of the undirected graph: each node with the smallest node text in it."""
     checkpoint_root(edges.sparkSession)
-    e, _ = _save(_edge_set(edges, child, parent))
+    e, _ = save_round(edge_set(edges, child, parent))
     nodes = e.select(F.col("_ls_c").alias("node")).union(e.select("_ls_p")).distinct()
     # Nodes whose only edges are to themselves are groups of their own.
     return nodes.join(connected_components(e, "_ls_c", "_ls_p"), "node", "left").select(

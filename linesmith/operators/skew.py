@@ -2,142 +2,117 @@
 
 A shuffle join sends every row of one key to one task. When one key holds a large share of a side
 (a hub node in a family tree, a popular address id, a busy queue), that task does most of the work.
-``salted_join`` finds such hot keys with a cheap map-side-combined count, then splits each hot key's
-rows over several salt values and copies the other side's rows of that key once per salt, so the
-key's work is spread over many tasks. Cold keys keep salt 0 and are not copied.
+``salted_join`` counts keys first, map-side combined, then splits each hot key's rows over several
+salt values and copies the other side's rows of that key once per salt, so the key's work is spread
+over many tasks. Cold keys keep salt 0 and are not copied.
 
-The hot-key table has at most ``rows(side) / hot_rows`` entries per side. Its size is checked
-before it is broadcast; beyond ``max_hot_keys`` the join falls back to Spark's adaptive skew-join
-handling instead.
+A key is hot when it has more rows than one piece. A piece is ``linesmith.skew.hotRows`` rows, or more
+where a side is so large that its pieces would outnumber ``KEY_BUDGET``. So there are never more hot
+keys than that, whatever the data; they are known by a 64-bit hash, and broadcasting them takes at most
+a few MB. Different keys with one hash would only be split together.
+
+Salts come from a hash of the row. Rows that can repeat should bring what tells them apart (their file
+and line number, say) as a column ``ROW_ID``, or copies of one row all get the same salt.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 # Rows of one key (per side) that one task should handle; keys above it are split.
 HOT_ROWS_CONF = "linesmith.skew.hotRows"
 DEFAULT_HOT_ROWS = 2_000_000
-# Largest hot-key table that is collected and broadcast.
-MAX_HOT_KEYS_CONF = "linesmith.skew.maxHotKeys"
-DEFAULT_MAX_HOT_KEYS = 100_000
+#: No side has more hot keys than this, nor a key more pieces.
+KEY_BUDGET = 100_000
+#: Column that tells rows apart; only used for salts and not part of the join's result.
+ROW_ID = "_ls_row"
+
+
+class HotKeys(NamedTuple):
+    """How many pieces each hot key of a side is split into, by key hash, and the side's row count."""
+
+    pieces: dict[int, int]
+    rows: int
+
+
+#: For a side that is never split.
+NOT_HOT = HotKeys({}, 0)
 
 
 def hot_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_ROWS_CONF, str(DEFAULT_HOT_ROWS)))
 
 
-def max_hot_keys(spark: SparkSession) -> int:
-    return int(spark.conf.get(MAX_HOT_KEYS_CONF, str(DEFAULT_MAX_HOT_KEYS)))
+def row_id(df: DataFrame) -> Column:
+    """A hash of all columns, to be taken along as ``ROW_ID`` when a join needs only a few of them."""
+    return F.xxhash64(*[F.col(f"`{c}`") for c in df.columns]).alias(ROW_ID)
 
 
-def _key_counts(df: DataFrame, keys: list[str], names: list[str], threshold: int) -> DataFrame:
-    cond = F.lit(True)
-    for k in keys:
-        cond = cond & F.col(k).isNotNull()
-    return (df.where(cond).groupBy(*[F.col(k).alias(n) for k, n in zip(keys, names)])
-            .agg(F.count(F.lit(1)).alias("_ls_cnt"))
-            .where(F.col("_ls_cnt") >= threshold))
+def hot_keys_of_counts(counts: DataFrame, keys: Sequence[str], rows: str) -> HotKeys:
+    """Hot keys of a side for which ``counts`` holds the number of rows of each key."""
+    least = hot_rows(counts.sparkSession)
+    total, above = counts.agg(F.coalesce(F.sum(rows), F.lit(0)), F.count_if(F.col(rows) > least)).first()
+    if not above:
+        return HotKeys({}, total)
+    piece = max(least, math.ceil(total / KEY_BUDGET))
+    found = counts.where(F.col(rows) > piece).select(F.xxhash64(*keys), rows).collect()  # within the budget
+    return HotKeys({key: math.ceil(n / piece) for key, n in found}, total)
 
 
-def hot_keys(df: DataFrame, keys: Sequence[str], threshold: int | None = None,
-             with_total: bool = False):
-    """Keys of ``df`` held by at least ``threshold`` rows, as ``[(key_tuple, count), ...]``.
+def hot_keys(df: DataFrame, keys: Sequence[str]) -> HotKeys:
+    """Hot keys of ``df``; rows with a NULL in a key join nothing and are not counted."""
+    counts = df.dropna(subset=list(keys)).groupBy(*keys).agg(F.count("*").alias("_ls_key_rows"))
+    return hot_keys_of_counts(counts, keys, "_ls_key_rows")
 
-    At most ``max_hot_keys + 1`` keys reach the driver (more means "too many to broadcast").
-    With ``with_total`` the row count comes back from the same job: ``(hot, total)``.
-    """
-    spark = df.sparkSession
-    threshold = threshold or hot_rows(spark)
-    keys = list(keys)
-    names = [f"_ls_k{i}" for i in range(len(keys))]
-    counts = _key_counts(df, keys, names, 1 if with_total else threshold)
-    limit = max_hot_keys(spark) + 1
-    if with_total:
-        hot_struct = F.struct(*[F.col(n) for n in names], F.col("_ls_cnt"))
-        row = counts.agg(
-            F.coalesce(F.sum("_ls_cnt"), F.lit(0)).alias("total"),
-            F.slice(F.filter(F.collect_list(F.when(F.col("_ls_cnt") >= threshold, hot_struct)),
-                             lambda x: x.isNotNull()), 1, limit).alias("hot")).first()
-        hot = [(tuple(h[n] for n in names), h["_ls_cnt"]) for h in row["hot"]]
-        return hot, row["total"]
-    return [(tuple(r[n] for n in names), r["_ls_cnt"]) for r in counts.limit(limit).collect()]
-
-
-def salted_join(left: DataFrame, right: DataFrame, on: Sequence[tuple[str, str]],
-                how: str = "inner", threshold: int | None = None,
-                left_hot: list | None = None, right_hot: list | None = None) -> DataFrame:
+
+def salted_join(left: DataFrame, right: DataFrame, on: Sequence[tuple[str, str]], how: str = "inner",
+                left_hot: HotKeys | None = None, right_hot: HotKeys | None = None) -> DataFrame:
     """Equi-join ``left`` and ``right`` on column pairs ``on``, splitting hot keys.
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. Column names of the two sides
-    must not overlap (rename first), except that only ``left`` columns are returned for semi and
-    anti joins. For ``inner`` both sides of a hot key may be split (a grid of salts); for the
-    others only the left side is split and the right side copied, which keeps left rows unique.
+    must not overlap (rename first), except for ``ROW_ID``; semi and anti joins return only ``left``
+    columns. The two columns of a pair must have one type. For ``inner`` both sides of a hot key may be split (a grid of
+    salts); for the others only the left side is split and the right side copied, which keeps left
+    rows unique.
 
     ``left_hot`` / ``right_hot`` take hot keys found earlier with ``hot_keys`` (for a side that is
-    reused, or ``[]`` for a side never to split); otherwise they are counted here.
+    reused, or ``NOT_HOT`` for a side never to split); otherwise they are counted here.
     """
     spark = left.sparkSession
-    threshold = threshold or hot_rows(spark)
-    lkeys = [lk for lk, _ in on]
-    rkeys = [rk for _, rk in on]
-    names = [f"_ls_k{i}" for i in range(len(on))]
-
+    left_keys, right_keys = [k for k, _ in on], [k for _, k in on]
     if left_hot is None:
-        left_hot = hot_keys(left, lkeys, threshold)
+        left_hot = hot_keys(left, left_keys)
     if how != "inner":
-        right_hot = []
+        right_hot = NOT_HOT
     elif right_hot is None:
-        right_hot = hot_keys(right, rkeys, threshold)
-    merged: dict[tuple, list] = {}
-    for key, cnt in left_hot:
-        merged.setdefault(key, [None, None])[0] = cnt
-    for key, cnt in right_hot:
-        merged.setdefault(key, [None, None])[1] = cnt
-    too_many = (len(left_hot) > max_hot_keys(spark) or len(right_hot) > max_hot_keys(spark))
-    hot_rows_found = [{**dict(zip(names, key)), "_ls_l": l, "_ls_r": r}
-                      for key, (l, r) in merged.items()]
-
-    cond = [left[lk] == right[rk] for lk, rk in on]
-    if not hot_rows_found or too_many:
-        # No hot key, or too many to broadcast: plain join, left to adaptive skew handling.
-        return left.join(right, cond, how)
-
-    def pieces(count):
-        return 1 if count is None else math.ceil(count / threshold)
-
-    key_fields = [left.schema[lk] for lk in lkeys]
-    schema = T.StructType(
-        [T.StructField(n, f.dataType, True) for n, f in zip(names, key_fields)]
-        + [T.StructField("_ls_sl", T.IntegerType(), False),
-           T.StructField("_ls_sr", T.IntegerType(), False)])
-    salts = spark.createDataFrame(
-        [(*[r[n] for n in names], pieces(r["_ls_l"]),
-          pieces(r["_ls_r"]) if how == "inner" else 1) for r in hot_rows_found], schema)
-
-    def with_salts(df: DataFrame, keys: list[str], own: str, other: str) -> DataFrame:
-        # The hot-key table was collected with its size checked above, so it is broadcast.
-        hot_side = F.broadcast(salts.select(*names, F.col(own).alias("_ls_own"),
-                                            F.col(other).alias("_ls_other")))
-        joined = df.join(hot_side, [df[k] == hot_side[n] for k, n in zip(keys, names)], "left")
-        own_salt = F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in df.columns]),
-                          F.coalesce(F.col("_ls_own"), F.lit(1))).cast("int")
-        return joined.select(
-            *[F.col(f"`{c}`") for c in df.columns], own_salt.alias(f"{own}_v"),
-            F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_ls_other"), F.lit(1)) - 1))
-            .alias(f"{other}_v"))
-
-    left_s = with_salts(left, lkeys, "_ls_sl", "_ls_sr")
-    right_s = with_salts(right, rkeys, "_ls_sr", "_ls_sl")
-    cond = [left_s[lk] == right_s[rk] for lk, rk in on] + [
-        left_s["_ls_sl_v"] == right_s["_ls_sl_v"], left_s["_ls_sr_v"] == right_s["_ls_sr_v"]]
-    joined = left_s.join(right_s, cond, how)
+        right_hot = hot_keys(right, right_keys)
+    hot = [(key, left_hot.pieces.get(key, 1), right_hot.pieces.get(key, 1))
+           for key in left_hot.pieces.keys() | right_hot.pieces.keys()]
+    if not hot:
+        left, right = left.drop(ROW_ID), right.drop(ROW_ID)
+        return left.join(right, [left[a] == right[b] for a, b in on], how)
+
+    # At most two key budgets of three numbers each.
+    salts = F.broadcast(spark.createDataFrame(hot, "_ls_key long, _ls_left int, _ls_right int"))
+
+    def salted(df: DataFrame, keys: list[str], own: str, other: str) -> DataFrame:
+        known = df.join(salts, F.xxhash64(*keys) == F.col("_ls_key"), "left")
+        row = F.col(ROW_ID) if ROW_ID in df.columns else F.xxhash64(*[F.col(f"`{c}`") for c in df.columns])
+        copies = F.sequence(F.lit(0), F.coalesce(F.col(other), F.lit(1)) - 1)
+        return known.select(*[F.col(f"`{c}`") for c in df.columns if c != ROW_ID],
+                            F.pmod(F.xxhash64(row), F.coalesce(F.col(own), F.lit(1))).cast("int").alias(f"{own}_salt"),
+                            F.explode(copies).alias(f"{other}_salt"))
+
+    left_s = salted(left, left_keys, "_ls_left", "_ls_right")
+    right_s = salted(right, right_keys, "_ls_right", "_ls_left")
+    names = ["_ls_left_salt", "_ls_right_salt"]
+    same = [left_s[a] == right_s[b] for a, b in [*on, *zip(names, names)]]
+    joined = left_s.join(right_s, same, how)
     if how in ("left_semi", "left_anti"):
-        return joined.drop("_ls_sl_v", "_ls_sr_v")
-    return joined.drop(left_s["_ls_sl_v"]).drop(left_s["_ls_sr_v"]).drop(
-        right_s["_ls_sl_v"]).drop(right_s["_ls_sr_v"])
+        return joined.drop(*names)
+    return joined.drop(*[side[n] for side in (left_s, right_s) for n in names])

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linesmith.operators import aggregates as agg
-from linesmith.operators import approx, graph, joins, ordering, parsing, timing
+from linesmith.operators import approx, graph, joins, ordering, parsing, queue_load, relatives, timing
 from linesmith.operators.filters import (
     drop_header_by_field,
     drop_header_by_marker,
@@ -175,8 +175,7 @@ FILE_LINE_PROFILE_SQL = " UNION ALL ".join(
 FROM {t} GROUP BY file_path""" for t in LINE_TABLES)
 
 WRITTEN_DISTINCT_LINES_SQL = """
-SELECT regexp_replace(line, '\\r$', '') || chr(9) AS line
-FROM (SELECT DISTINCT line FROM access_lines WHERE line IS NOT NULL)
+SELECT line || chr(9) AS line FROM (SELECT DISTINCT line FROM access_lines WHERE line IS NOT NULL)
 """
 
 # ------------------------------------------------------------------ inputs
@@ -443,6 +442,16 @@ def nodes_in_cycles(spark: SparkSession, base: str) -> DataFrame:
     return graph.cycle_members(edge_pairs(spark, base))
 
 
+def generation_sizes(spark: SparkSession, base: str) -> DataFrame:
+    """How many nodes lie at each depth below the founders (NULL: nodes that lead only into cycles)."""
+    return graph.generation_histogram(edge_pairs(spark, base))
+
+
+def children_of_related_parents(spark: SparkSession, base: str) -> DataFrame:
+    """Children with two parents of one ancestry, and those parents' nearest common ancestor."""
+    return relatives.related_parents(edge_pairs(spark, base))
+
+
 # ------------------------------------------------------------------ delay queues and timers
 
 def _items(spark: SparkSession, base: str) -> DataFrame:
@@ -482,6 +491,11 @@ def queue_release_totals(spark: SparkSession, base: str) -> DataFrame:
     return timing.queue_release_summary(_items(spark, base), _deadlines(spark, base))
 
 
+def queue_peaks(spark: SparkSession, base: str) -> DataFrame:
+    """Per queue: the most items that ever waited at once, and when, to size its storage."""
+    return queue_load.peak_backlog(_items(spark, base))
+
+
 def timer_load_per_second(spark: SparkSession, base: str) -> DataFrame:
     """Timer runs starting in each second, and how many schedules they come from."""
     return timing.recurrence_load_per_second(_schedules(spark, base))
@@ -504,7 +518,7 @@ def written_distinct_lines(spark: SparkSession, base: str, out: str | None = Non
     out = out or scratch_path(spark, "distinct-lines-tsv")
     keys = agg.distinct_lines(non_null_access_lines(spark, base)).withColumn("value", F.lit(""))
     write_tsv(keys, out, ["line", "value"])
-    return read_lines(spark, out)
+    return read_lines(spark, out, line_sep="\n")
 
 
 FACTORY_ADDRESS_HEADER = ("factoryname", "addressname")

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import bag, rows_of
-from linesmith.operators import joins
+from linesmith.operators import joins, skew
 from linesmith.operators.skew import HOT_ROWS_CONF, salted_join
 
 
@@ -78,3 +79,28 @@ def test_three_hop_with_hub_salting(spark):
         spark.conf.unset(HOT_ROWS_CONF)
     assert salted == plain
     assert len(plain) == 30 * 3
+
+
+def test_copies_of_one_edge_spread_over_tasks(spark):
+    """Lines tell equal edges apart, so their paths are built in several tasks."""
+    edges = spark.range(400).selectExpr("'kid' AS child", "'hub' AS parent", "id AS line_no").union(
+        spark.createDataFrame([("hub", "top", 1)], "child string, parent string, line_no long"))
+    spark.conf.set(HOT_ROWS_CONF, "50")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        pairs = joins.two_hop_join(edges).groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        for name in (HOT_ROWS_CONF, "spark.sql.adaptive.enabled", "spark.sql.autoBroadcastJoinThreshold"):
+            spark.conf.unset(name)
+    assert sum(r["count"] for r in pairs) == 400 and len(pairs) > 3
+
+
+def test_hot_keys_stay_within_their_budget(spark, monkeypatch):
+    monkeypatch.setattr(skew, "KEY_BUDGET", 10)
+    spark.conf.set(HOT_ROWS_CONF, "3")
+    try:
+        found = skew.hot_keys(spark.range(1000).selectExpr("CASE WHEN id < 500 THEN 0 ELSE id % 90 END AS k"), ["k"])
+    finally:
+        spark.conf.unset(HOT_ROWS_CONF)
+    assert list(found.pieces.values()) == [6] and found.rows == 1000

@@ -8,8 +8,8 @@ from __future__ import annotations
 import pytest
 
 from conftest import bag, data_dir, duck_for, rows_of
-from linesmith.operators import aggregates, graph, joins, timing
-from linesmith.plans import jobs
+from linesmith.operators import access_log, aggregates, graph, joins, queue_load, relatives, timing
+from linesmith.plans import jobs, web_jobs
 from linesmith.plans import queries as q
 
 CASES = {
@@ -67,6 +67,11 @@ CASES = {
     "timer_load_per_second": (q.timer_load_per_second, timing.RECURRENCE_LOAD_PER_SECOND_SQL),
     "timer_next_run": (q.timer_next_run, timing.NEXT_OCCURRENCE_AFTER_SQL),
     "timer_run_counts": (q.timer_run_counts, timing.SCHEDULE_OCCURRENCE_COUNTS_SQL),
+    "queue_peaks": (q.queue_peaks, queue_load.PEAK_BACKLOG_SQL),
+    "queue_workers": (jobs.queue_workers, queue_load.WORKER_STARTS_SQL),
+    "access_log_table": (web_jobs.access_log_table, access_log.REQUESTS_SQL),
+    "access_visits": (web_jobs.access_visits, access_log.VISITS_SQL),
+    "access_traffic": (web_jobs.access_traffic, access_log.TRAFFIC_SQL),
     "written_distinct_lines": (q.written_distinct_lines, q.WRITTEN_DISTINCT_LINES_SQL),
 }
 
@@ -87,6 +92,8 @@ GRAPH_CASES = {
     "nodes_in_cycles": (q.nodes_in_cycles, graph.CYCLE_MEMBERS_SQL),
     "founders_of_nodes": (q.founders_of_nodes, graph.ROOT_ANCESTORS_SQL),
     "generations_to_founder": (q.generations_to_founder, graph.GENERATION_DEPTH_SQL),
+    "generation_sizes": (q.generation_sizes, graph.GENERATION_HISTOGRAM_SQL),
+    "children_of_related_parents": (q.children_of_related_parents, relatives.RELATED_PARENTS_SQL),
     "connected_families": (q.connected_families, graph.FAMILY_COMPONENTS_SQL),
 }
 

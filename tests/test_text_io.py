@@ -40,6 +40,26 @@ def test_write_tsv_keeps_tabs_and_trailing_tab(spark):
         write_tsv(df, out)
 
 
+def test_written_keys_keep_a_final_cr(spark):
+    out = os.path.join(tempfile.mkdtemp(prefix="linesmith-out-"), "tsv")
+    write_tsv(spark.createDataFrame([("a\r", ""), ("a", ""), ("b\rc", None)], "key string, value string"), out)
+    assert sorted(r.line for r in read_lines(spark, out, line_sep="\n").collect()) == ["a\t", "a\r\t", "b\rc\t"]
+
+
+def test_failed_jobs_leave_no_output_and_can_run_again(spark):
+    src = _folder_with({"one/w.txt": b"2000010115\nshort\n", "two/w.txt": b"bad\n"})
+    out = os.path.join(tempfile.mkdtemp(prefix="linesmith-out-"), "y")
+    os.makedirs(out + "-taken")
+    with pytest.raises(FileExistsError):
+        jobs.yearly_max_temperature(spark, src, out, quarantine_dir=out + "-taken")
+    with pytest.raises(Exception, match="malformed"):
+        jobs.yearly_max_temperature(spark, src, out, on_error="fail")
+    assert not os.path.exists(out)
+    assert jobs.yearly_max_temperature(spark, src, out).count() == 1
+    rejects = spark.read.parquet(out + "-rejects").collect()
+    assert sorted(r.file_path.rsplit("/", 2)[1] for r in rejects) == ["one", "two"]
+
+
 def test_header_written_once_over_many_files(spark):
     out = os.path.join(tempfile.mkdtemp(prefix="linesmith-out-"), "tsv")
     df = spark.range(3000).select(F.concat(F.lit("f"), F.col("id")).alias("name"),
