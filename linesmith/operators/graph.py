@@ -64,6 +64,19 @@ GENERATION_HISTOGRAM_SQL = f"""
 SELECT depth, count(*) AS nodes FROM ({GENERATION_DEPTH_SQL}) GROUP BY depth
 """
 
+LOADING_ORDER_SQL = f"""
+WITH RECURSIVE c AS ({ANCESTOR_CLOSURE_SQL}),
+e AS (SELECT DISTINCT child, parent FROM edges
+      WHERE child <> parent AND (parent, child) NOT IN (SELECT (node, ancestor) FROM c)),
+s(child, load_step) USING KEY (child) AS (
+  SELECT DISTINCT child, 1 FROM e
+  UNION
+  SELECT e.child, max(s.load_step + 1) FROM s JOIN e ON e.parent = s.child
+  JOIN recurring.s AS r ON r.child = e.child
+  GROUP BY e.child, r.load_step HAVING max(s.load_step + 1) > r.load_step)
+SELECT e.child, e.parent, s.load_step FROM e JOIN s ON s.child = e.child
+"""
+
 FAMILY_COMPONENTS_SQL = f"""
 WITH RECURSIVE e AS ({_EDGE_SET_SQL}),
 adj AS (SELECT child AS u, parent AS v FROM e UNION SELECT parent, child FROM e),
@@ -142,23 +155,59 @@ def ancestor_closure(edges: DataFrame, child: str = "child", parent: str = "pare
     return _expand(seed, step, ["node", "ancestor"], "ancestor")
 
 
-def cycle_members(edges: DataFrame, child: str = "child", parent: str = "parent") -> DataFrame:
-    """Nodes that are their own ancestors, with the length of the shortest cycle through them."""
-    checkpoint_root(edges.sparkSession)
+def cycle_edges(edges: DataFrame, child: str = "child", parent: str = "parent") -> DataFrame:
+    """Edges ``(_ls_c, _ls_p)`` that may lie on a cycle: those between nodes with edges on both sides.
+
+    Edges from founders or to childless nodes lie on no cycle; without them others become such.
+    """
     e, path = save_round(edge_set(edges, child, parent))
     before, now = None, e.count()
-    # Edges from founders or to childless nodes lie on no cycle; without them others become such.
     while now != before:
         kept = (e.join(e.select(F.col("_ls_c").alias("_ls_p")).distinct(), "_ls_p", "left_semi")
                 .join(e.select(F.col("_ls_p").alias("_ls_c")).distinct(), "_ls_c", "left_semi"))
-        rest, rest_path = save_round(kept)
+        rest, rest_path = save_round(kept.select("_ls_c", "_ls_p"))
         remove_scratch(e.sparkSession, path)
         e, path, before, now = rest, rest_path, now, rest.count()
-    closure = ancestor_closure(e, "_ls_c", "_ls_p")
+    return e
+
+
+def cycle_members(edges: DataFrame, child: str = "child", parent: str = "parent") -> DataFrame:
+    """Nodes that are their own ancestors, with the length of the shortest cycle through them."""
+    closure = ancestor_closure(cycle_edges(edges, child, parent), "_ls_c", "_ls_p")
     return closure.where(F.col("node") == F.col("ancestor")).select(
         "node", F.col("generations").alias("cycle_length"))
 
 
+def impossible_edges(edges: DataFrame, child: str = "child", parent: str = "parent") -> DataFrame:
+    """Distinct edges ``(child, parent)`` whose parent is the child or descends from it."""
+    e = cycle_edges(edges, child, parent)
+    above = ancestor_closure(e, "_ls_c", "_ls_p")
+    return e.join(above, (F.col("_ls_p") == F.col("node")) & (F.col("_ls_c") == F.col("ancestor")), "left_semi").select(
+        F.col("_ls_c").alias("child"), F.col("_ls_p").alias("parent"))
+
+
+def loading_order(edges: DataFrame, impossible: DataFrame, child: str = "child", parent: str = "parent") -> DataFrame:
+    """Distinct edges without the ``impossible`` ones, in steps that put parents before their children.
+
+    ``load_step`` is the longest way up from the child. Each round places the children none of whose
+    parents still waits, so there are as many rounds as generations and only waiting edges are read again.
+    """
+    bad = impossible.toDF("_ls_bad_c", "_ls_bad_p")
+    e, _ = save_round(edge_set(edges, child, parent).join(
+        bad, (F.col("_ls_c") == F.col("_ls_bad_c")) & (F.col("_ls_p") == F.col("_ls_bad_p")), "left_anti"))
+    hubs = hot_keys(e, ["_ls_p"])
+    placed, step, left = [e.limit(0).withColumn("load_step", F.lit(0))], 0, not e.isEmpty()
+    while left:
+        step += 1
+        waits = salted_join(e, e.select(F.col("_ls_c").alias("_ls_x")).distinct(), [("_ls_p", "_ls_x")],
+                            how="left_semi", left_hot=hubs).select(F.col("_ls_c").alias("_ls_w")).distinct()
+        marked, _ = save_round(e.join(waits, F.col("_ls_c") == F.col("_ls_w"), "left"))
+        placed.append(marked.where("_ls_w is null").select("_ls_c", "_ls_p", F.lit(step).alias("load_step")))
+        e = marked.where("_ls_w is not null").select("_ls_c", "_ls_p")
+        left = not e.isEmpty()
+    return union_all(placed).select(F.col("_ls_c").alias("child"), F.col("_ls_p").alias("parent"), "load_step")
+
+
 def _roots(e: DataFrame) -> DataFrame:
     """Nodes that occur as a parent but never as a child."""
     parents = e.select(F.col("_ls_p").alias("_ls_n")).distinct()

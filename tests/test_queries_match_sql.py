@@ -8,8 +8,8 @@ from __future__ import annotations
 import pytest
 
 from conftest import bag, data_dir, duck_for, rows_of
-from linesmith.operators import access_log, aggregates, graph, joins, queue_load, relatives, timing
-from linesmith.plans import jobs, web_jobs
+from linesmith.operators import access_log, aggregates, climate, graph, joins, queue_load, relatives, timing
+from linesmith.plans import jobs, report_jobs, web_jobs
 from linesmith.plans import queries as q
 
 CASES = {
@@ -72,6 +72,8 @@ CASES = {
     "access_log_table": (web_jobs.access_log_table, access_log.REQUESTS_SQL),
     "access_visits": (web_jobs.access_visits, access_log.VISITS_SQL),
     "access_traffic": (web_jobs.access_traffic, access_log.TRAFFIC_SQL),
+    "month_anomalies": (report_jobs.month_anomalies, climate.MONTH_ANOMALIES_SQL),
+    "record_days": (report_jobs.record_days, climate.RECORD_DAYS_SQL),
     "written_distinct_lines": (q.written_distinct_lines, q.WRITTEN_DISTINCT_LINES_SQL),
 }
 
@@ -92,6 +94,7 @@ GRAPH_CASES = {
     "nodes_in_cycles": (q.nodes_in_cycles, graph.CYCLE_MEMBERS_SQL),
     "founders_of_nodes": (q.founders_of_nodes, graph.ROOT_ANCESTORS_SQL),
     "generations_to_founder": (q.generations_to_founder, graph.GENERATION_DEPTH_SQL),
+    "family_table": (report_jobs.family_table, graph.LOADING_ORDER_SQL),
     "generation_sizes": (q.generation_sizes, graph.GENERATION_HISTOGRAM_SQL),
     "children_of_related_parents": (q.children_of_related_parents, relatives.RELATED_PARENTS_SQL),
     "connected_families": (q.connected_families, graph.FAMILY_COMPONENTS_SQL),
