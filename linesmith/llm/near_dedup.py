@@ -291,10 +291,13 @@ def keep_one_of_each(docs: DataFrame) -> DataFrame:
     Rows with a null text stay. Rows that repeat both ``doc_id`` and text count as one. If a class
     has no ``doc_id`` at all, its texts are reduced to distinct ones.
     """
-    classes = near_duplicate_classes(docs)
-    first = classes.where("doc_id <=> class_id and text_hash is not null").groupBy("class_id").agg(
-        F.min("text_hash").alias("_hash")).withColumnRenamed("class_id", "_doc")
+    names = ["_doc", "_hash"]
+    while set(names) & set(docs.columns):  # columns of the documents may have these names
+        names = [name + "_" for name in names]
+    doc, text_hash = names
+    first = near_duplicate_classes(docs).where("doc_id <=> class_id and text_hash is not null").groupBy("class_id").agg(
+        F.min("text_hash").alias(text_hash)).withColumnRenamed("class_id", doc)
     hashed = docs.where("text is not null")
-    kept = hashed.join(first, hashed["doc_id"].eqNullSafe(first["_doc"])
-                       & (F.xxhash64(hashed["text"]) == first["_hash"]))
-    return kept.dropDuplicates(["_doc", "_hash"]).select(docs.columns).union(docs.where("text is null"))
+    kept = hashed.join(first, hashed["doc_id"].eqNullSafe(first[doc])
+                       & (F.xxhash64(hashed["text"]) == first[text_hash]))
+    return kept.dropDuplicates(names).select(docs.columns).union(docs.where("text is null"))

@@ -59,8 +59,8 @@ class Evidence:
         return np.minimum(np.diff(found[words.first]), MOST_HINTS)
 
 
-def _bad_and_all(labelled: DataFrame, count, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Bad and all documents by the buckets that ``count`` gives them; each task sends its sums."""
+def _bad_and_all(labelled: DataFrame, count, size: int) -> DataFrame:
+    """``bucket``, ``bad`` and ``n``: bad and all documents by the buckets that ``count`` gives them."""
 
     def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((2, size), np.int64)
@@ -72,11 +72,8 @@ def _bad_and_all(labelled: DataFrame, count, size: int) -> tuple[np.ndarray, np.
         used = np.flatnonzero(total[1])
         yield pa.record_batch([pa.array(used), *map(pa.array, total[:, used])], ["bucket", "bad", "n"])
 
-    rows = (labelled.select("text", "bad").mapInArrow(sums, "bucket long, bad long, n long")
-            .groupBy("bucket").agg(F.sum("bad").alias("bad"), F.sum("n").alias("n")).toPandas())
-    out = np.zeros((2, size))
-    out[:, rows.bucket] = rows.bad, rows.n
-    return out[0], out[1]
+    return (labelled.select("text", "bad").mapInArrow(sums, "bucket long, bad long, n long")
+            .groupBy("bucket").agg(F.sum("bad").alias("bad"), F.sum("n").alias("n")))
 
 
 def train(labelled: DataFrame) -> Evidence:
@@ -91,16 +88,21 @@ def train(labelled: DataFrame) -> Evidence:
         pairs = np.unique(words.doc << BUCKET_BITS | _features(words))
         return pairs >> BUCKET_BITS, pairs & (size - 1)
 
-    bad, n = _bad_and_all(labelled.where("half = 0"), by_feature, size)
-    evidence = Evidence(((bad + WORD_PRIOR * mean) / (n + WORD_PRIOR) > HINT_RATE)
-                        & (bad - n * mean > CLEAR * np.sqrt(np.maximum(n * mean * (1 - mean), 0.25))),
-                        np.zeros(MOST_HINTS + 1))
+    bad, n = F.col("bad"), F.col("n")
+    # Only the hints themselves come to the driver, not the counts of all features.
+    hints = _bad_and_all(labelled.where("half = 0"), by_feature, size).where(
+        ((bad + WORD_PRIOR * mean) / (n + WORD_PRIOR) > HINT_RATE)
+        & (bad - n * mean > CLEAR * F.sqrt(F.greatest(n * (mean * (1 - mean)), F.lit(0.25))))).select("bucket").collect()
+    evidence = Evidence(np.zeros(size, bool), np.zeros(MOST_HINTS + 1))
+    evidence.hints[[row["bucket"] for row in hints]] = True
 
     def by_hints(words: Words) -> tuple[np.ndarray, np.ndarray]:
         return np.arange(len(words.counts)), evidence.count(_features(words), words)
 
-    bad, n = _bad_and_all(labelled.where("half = 1"), by_hints, MOST_HINTS + 1)
-    evidence.chance = np.maximum.accumulate((bad + WORD_PRIOR * mean) / (n + WORD_PRIOR))
+    counts = np.zeros((2, MOST_HINTS + 1))
+    for row in _bad_and_all(labelled.where("half = 1"), by_hints, MOST_HINTS + 1).collect():
+        counts[:, row["bucket"]] = row["bad"], row["n"]
+    evidence.chance = np.maximum.accumulate((counts[0] + WORD_PRIOR * mean) / (counts[1] + WORD_PRIOR))
     return evidence
 
 
@@ -153,7 +155,10 @@ def judge_sites(docs: DataFrame, labels: DataFrame) -> DataFrame:
     sample = (labels.where("doc_id is not null").groupBy("doc_id")
               .agg(F.min("quality").alias("quality"), F.max("toxic").alias("toxic"))
               .orderBy(F.xxhash64("doc_id")).limit(TRAINING_DOCS))
-    labelled = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
+    # Written once, as each model reads its texts twice.
+    path = scratch_path(spark, "labelled")
+    docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").write.parquet(path)
+    labelled = spark.read.parquet(path)
     models = {"toxic": train(labelled.withColumn("bad", F.col("toxic") == 1)),
               "poor": train(labelled.withColumn("bad", F.col("quality") == 0))}
     path = scratch_path(spark, "evidence")

@@ -5,10 +5,10 @@ in a document with a smaller ``doc_id``. Comparing every window of a corpus woul
 
 1. Each document names a few phrases: in every window the one with the smallest hash. Equal windows
    name equal phrases, so whatever recurs has a phrase that two documents name.
-2. Recurring phrases go to the documents that named them. For each portion of documents an
-   Aho-Corasick automaton is compiled from its phrases, and the portion's text is streamed through
-   it. Together the portions are the shards: each document passes one automaton, and none is larger
-   than its portion.
+2. Recurring phrases go, by their hashes alone, to the documents that named them. For each portion of
+   documents an Aho-Corasick automaton is compiled from the texts of its phrases, and the portion's text
+   is streamed through it to locate every occurrence. Together the portions are the shards: each document
+   passes one automaton, and none is larger than its portion.
 3. Only windows over such an occurrence are compared, by 64-bit hashes of all their words.
 """
 
@@ -46,7 +46,7 @@ def _room(words: Words) -> np.ndarray:
 
 
 def named_phrases(words: Words, window: int, phrase: int) -> tuple[np.ndarray, np.ndarray]:
-    """Positions and hashes of the phrases that are the smallest in some window."""
+    """Documents and hashes of the phrases that are the smallest in some window."""
     if len(words.start) < window:
         return np.zeros(0, np.int64), np.zeros(0, np.uint64)
     hashes, _ = ngrams(words.hashes(), words.first, phrase)
@@ -56,7 +56,15 @@ def named_phrases(words: Words, window: int, phrase: int) -> tuple[np.ndarray, n
     edge = np.zeros(width - 1, np.uint64)
     held = _sliding(np.concatenate([edge, smallest, edge]), width, np.maximum)
     at = np.flatnonzero(held == hashes[:len(held)])
-    return at, hashes[at]
+    return words.doc[at], hashes[at]
+
+
+def phrase_examples(words: Words, wanted: np.ndarray, phrase: int) -> np.ndarray:
+    """A position in the text for each phrase whose hash is ``wanted``."""
+    hashes, inside = ngrams(words.hashes(), words.first, phrase)
+    at = np.flatnonzero(inside)
+    known = np.isin(hashes[at], wanted)
+    return at[known][np.unique(hashes[at[known]], return_index=True)[1]]
 
 
 def window_hashes(words: Words, window: int) -> np.ndarray:
@@ -102,29 +110,25 @@ def repeated_windows(docs: DataFrame, window: int = WINDOW, phrase: int = PHRASE
     def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches, "text"):
             words = split_words(chunk.column("text"))
-            at, hashes = named_phrases(words, window, phrase)
-            doc = words.doc[at]
+            doc, hashes = named_phrases(words, window, phrase)
             rows = pa.array(doc)
             yield pa.record_batch(
                 [chunk.column("doc_id").take(rows), chunk.column("text_hash").take(rows),
-                 pa.array((at - words.first[doc]).astype(np.int32)), pa.array(hashes.view(np.int64))],
-                ["doc_id", "text_hash", "at", "phrase"])
+                 pa.array(hashes.view(np.int64))], ["doc_id", "text_hash", "phrase"])
 
     path = scratch_path(spark, "phrases")
-    docs.mapInArrow(name, "doc_id long, text_hash long, at int, phrase long").write.parquet(path)
+    docs.mapInArrow(name, "doc_id long, text_hash long, phrase long").write.parquet(path)
     named = spark.read.parquet(path)
     recurring = (named.groupBy("phrase").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b"))
                  .where("a < b").select("phrase"))
     to_find = (named.join(recurring, "phrase").groupBy("doc_id", "text_hash")
-               .agg(F.collect_set("at").alias("phrases")))
+               .agg(F.collect_set("phrase").alias("phrases")))
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches, "text"):
             words = split_words(chunk.column("text"))
-            phrases = chunk.column("phrases")
-            at = phrases.flatten().to_numpy() + np.repeat(
-                words.first[:-1], pc.list_value_length(phrases).to_numpy())
-            hits = occurrences(words, at, phrase)
+            wanted = chunk.column("phrases").flatten().to_numpy().view(np.uint64)
+            hits = occurrences(words, phrase_examples(words, wanted, phrase), phrase)
             n = len(words.start)
             near = np.zeros(n + 1, np.int64)
             np.add.at(near, np.maximum(hits + phrase - window, 0), 1)

@@ -19,7 +19,8 @@ _U = np.uint64
 _TOP, _BOTTOM = _U(1) << _U(48), _U(1) << _U(40)
 _STEP = 16  # what an occurrence adds to an order-0 count that begins at 1
 _REFRESH = 4  # steps between sums over the order-0 counts
-_RUNS = 8  # runs of successes that are told apart
+_RUN_BITS = 3
+_RUNS = 1 << _RUN_BITS  # runs of successes that are told apart
 _PAIRS = 1 << 18  # slots for contexts of two ids
 _MAX_LANES, _LANE_IDS = 4096, 256
 
@@ -28,8 +29,8 @@ class _Model:
     def __init__(self, vocabulary: int, lanes: int):
         self.count = np.ones(vocabulary, np.int64)
         self.sums = np.arange(vocabulary + 1, dtype=np.int64)
-        self.next = [np.zeros(vocabulary, np.int64), np.zeros(_PAIRS, np.int64)]
-        self.run = [np.zeros(vocabulary, np.int64), np.zeros(_PAIRS, np.int64)]
+        # For each context the id that last followed it, shifted by _RUN_BITS, plus its run of successes.
+        self.seen = [np.zeros(vocabulary, np.int32), np.zeros(_PAIRS, np.int32)]
         self.tries = np.full((2, _RUNS), 2.0)
         self.hits = np.outer([1, 1], np.linspace(0.1, 1.2, _RUNS))
         self.before = np.zeros((2, lanes), np.int64)
@@ -39,8 +40,9 @@ class _Model:
         """Sets the two predicted ids and their weights for every lane, and the mixture's total."""
         last, older = self.before
         self.slot = [last, (last * 40503 + older * 2654435761 >> 4) & (_PAIRS - 1)]
-        self.guess = [n[s] for n, s in zip(self.next, self.slot)]
-        self.runs = [r[s] for r, s in zip(self.run, self.slot)]
+        found = [seen[slot] for seen, slot in zip(self.seen, self.slot)]
+        self.guess = [(f >> _RUN_BITS).astype(np.int64) for f in found]
+        self.runs = [(f & (_RUNS - 1)).astype(np.int64) for f in found]
         odds = np.minimum(self.hits / (self.tries - self.hits), 30)
         weight = (odds * self.sums[-1]).astype(np.int64)
         self.weight = [w[r] for w, r in zip(weight, self.runs)]
@@ -80,9 +82,8 @@ class _Model:
             hit = self.guess[order] == ids
             self.tries[order] += np.bincount(run, minlength=_RUNS)
             self.hits[order] += np.bincount(run[hit], minlength=_RUNS)
-            self.run[order][slot] = np.where(hit, np.minimum(run + 1, _RUNS - 1), run >> 1)
-            change = ~hit & (run < 2)
-            self.next[order][slot[change]] = ids[change]
+            follower = np.where(run < 2, ids, self.guess[order])  # a hit has the same id either way
+            self.seen[order][slot] = (follower << _RUN_BITS) + np.where(hit, np.minimum(run + 1, _RUNS - 1), run >> 1)
         self.before[1] = self.before[0]
         self.before[0] = ids
         self.fresh.append(ids)

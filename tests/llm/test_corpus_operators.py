@@ -275,3 +275,12 @@ def test_language_model_beats_word_frequencies(spark, docs, empty):
     odd = maxent_lm.score_documents(docs.withColumn("train", F.lit(False))).collect()
     assert len(odd) == docs.count() and all(r.n_known == 0 and np.isfinite(r.score) for r in odd)
     assert maxent_lm.score_documents(empty.withColumn("train", F.lit(True))).count() == 0
+
+
+def test_one_of_each_class_with_clashing_column_names(spark, texts):
+    rows = [(i, t, 1, "h") for i, t in enumerate(texts)]
+    docs = spark.createDataFrame([*rows, rows[3]], "doc_id long, text string, _doc int, _hash string")
+    kept = near_dedup.keep_one_of_each(docs)
+    assert kept.columns == docs.columns
+    # text 1 is a copy of text 0, and text 2 differs from it in two words of 300
+    assert sorted(r.doc_id for r in kept.collect()) == [0, 3, *range(4, len(texts))]
