@@ -146,8 +146,7 @@ def repeated_windows(docs: DataFrame, window: int = WINDOW, phrase: int = PHRASE
     (docs.join(to_find, ["doc_id", "text_hash"]).select("doc_id", "text_hash", "text", "phrases")
      .mapInArrow(windows, "doc_id long, text_hash long, at int, words long").write.parquet(path))
     compared = spark.read.parquet(path)
-    first = (compared.groupBy("words").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-             .where("first < last").select("words", "first"))
+    first = compared.groupBy("words").agg(F.min("doc_id").alias("first"))
     return compared.join(first, "words").where("doc_id > first").select("doc_id", "text_hash", "at")
 
 
