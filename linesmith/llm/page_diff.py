@@ -1,12 +1,13 @@
 """Main text of web pages by comparing pages that lie next to each other on the same host.
 
-Menus, notices and footers come from a host's page template, so they recur on the page with the
-nearest URL path, where the article differs. Each page is aligned with the page before and after it in
+Where menus, notices and footers come from a host's page template, they recur on the page with the
+nearest URL path, while the article differs. Each page is aligned with the page before and after it in
 path order by a longest common subsequence of their lines, and shared lines are deleted.
 
 Markup settles what a comparison cannot. Lines in an element marked as the article stay, so that quotes,
-licences and copies of articles are not lost. Lines that no neighbour shares go if their element is
-marked as a menu, advert, form, comment or the like.
+licences and copies of articles are not lost. Lines in an element marked as a menu, advert, form, comment
+or the like go, shared or not: many sites vary these from page to page, and then only the marks tell. On
+pages without either mark the comparison alone decides.
 """
 
 from __future__ import annotations
