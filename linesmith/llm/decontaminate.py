@@ -30,6 +30,8 @@ BLOCK_ITEMS = 2500
 WINDOW_STEPS = 8
 #: Least share of an item's words in common order, of its last words, and of its weight.
 SHARED, ANSWER_WORDS, ANSWER_SHARED, WEIGHT_SHARED = 0.6, 5, 0.6, 0.5
+#: A shorter item is found, but having it doesn't make a document contaminated.
+TELLING_WORDS = 5
 #: Weight of a word that every document has.
 LEAST_WEIGHT = 0.01
 
@@ -203,8 +205,11 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def remove_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``docs`` without the rows that hold a benchmark item; null texts stay."""
-    found = find_benchmark_items(docs, benchmark).select(
+    """``docs`` without the rows that hold a benchmark item of at least ``TELLING_WORDS`` words.
+
+    Shorter items, such as a one-word answer, occur in clean documents too. Null texts stay.
+    """
+    found = find_benchmark_items(docs, benchmark).where(F.col("item_words") >= TELLING_WORDS).select(
         F.col("doc_id").alias("_doc"), F.col("text_hash").alias("_hash")).distinct()
     return docs.join(found, docs["doc_id"].eqNullSafe(found["_doc"])
                      & (F.xxhash64(docs["text"]) == found["_hash"]), "left_anti")

@@ -1,14 +1,13 @@
 """Language identification by known words first, then by ever shorter character n-grams.
 
-The model holds how often each language uses its common words, and the n-grams of all its words. A
-word that the model knows is scored by its log frequency in each language. Any other word is scored
+The model holds how often each language uses the words that it repeats, and the n-grams of all its
+words. A word that the model knows is scored by its log frequency in each language. Any other word is scored
 by its 4-character n-grams, by 3-character ones if none of those is known, and so on.
 """
 
 from __future__ import annotations
 
 import re
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -18,11 +17,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linesmith.llm.words import HashIndex, split_words, text_chunks
+from linesmith.session import scratch_path
 
 #: Training documents per language; beyond that, a share of them is drawn by a hash of ``doc_id``.
 TRAINING_DOCS = 3_000
-#: Entries of the model over all languages.
-KNOWN_WORDS, KNOWN_NGRAMS = 100_000, 50_000
+#: A word is known if a language has it at least this often in training.
+LEAST_COUNT = 2
 LONGEST = 4
 UNKNOWN = "und"
 #: The evidence of a longer text is scaled down to this many words, so scores stay comparable.
@@ -107,8 +107,9 @@ def train(docs: DataFrame, training_docs: int = TRAINING_DOCS) -> LanguageModel:
     """Learn from ``text`` and ``lang`` of ``docs``; rows without either are skipped.
 
     Up to about ``training_docs`` documents per language are used, drawn by a hash of ``doc_id`` and
-    text. The model has at most ``KNOWN_WORDS`` words and ``KNOWN_NGRAMS`` n-grams.
+    text, which bounds the model: it has all n-grams of their words and every word found again.
     """
+    spark = docs.sparkSession
     docs = docs.select("doc_id", "text", "lang").where("text is not null and lang is not null")
     sizes = {r["lang"]: r["n"] for r in docs.groupBy("lang").agg(F.count("*").alias("n")).collect()}
     languages = sorted(sizes)
@@ -116,20 +117,19 @@ def train(docs: DataFrame, training_docs: int = TRAINING_DOCS) -> LanguageModel:
         return LanguageModel([], Frequencies([], []), Frequencies([], []))
     share = F.create_map(*[x for k, n in sizes.items() for x in (F.lit(k), F.lit(min(1, training_docs / n)))])
     draw = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1_000_000)) / 1_000_000
-    counts = (docs.where(draw < share[F.col("lang")])
-              .select("lang", F.explode(F.split(F.lower("text"), r"[^\p{L}]+")).alias("word"))
-              .where("word != ''").groupBy("word", "lang").agg(F.count("*").alias("n"))
-              .orderBy(F.desc("n"), "word", "lang").limit(KNOWN_WORDS))
-    words = [tuple(r) for r in counts.collect()]
-    ngrams: Counter = Counter()
-    for word, lang, n in words:
-        marked = f"^{word[:100]}$"
-        for size in range(1, LONGEST + 1):
-            for i in range(len(marked) - size + 1):
-                ngrams[marked[i:i + size], lang] += n
-    common = [(gram, lang, n) for (gram, lang), n in ngrams.most_common(KNOWN_NGRAMS)]
-    return LanguageModel(languages, Frequencies([w for w in words if w[2] > 1], languages),
-                         Frequencies(common, languages))
+    path = scratch_path(spark, "language-words")
+    (docs.where(draw < share[F.col("lang")])
+     .select("lang", F.explode(F.split(F.lower("text"), r"[^\p{L}]+")).alias("word"))
+     .where("word != ''").groupBy("word", "lang").agg(F.count("*").alias("n")).write.parquet(path))
+    words = spark.read.parquet(path)
+    marked = F.concat(F.lit("^"), "word", F.lit("$"))
+    # A look-ahead finds overlapping runs in one pass; half of a surrogate pair starts none.
+    runs = [F.regexp_extract_all(marked, F.lit(r"(?=(\P{Cs}{%d}))" % n), F.lit(1)) for n in range(1, LONGEST + 1)]
+    ngrams = (words.select(F.explode(F.flatten(F.array(*runs))).alias("ngram"), "lang", "n")
+              .groupBy("ngram", "lang").agg(F.sum("n").alias("n")))
+    known = words.where(F.col("n") >= LEAST_COUNT).select("word", "lang", "n")
+    return LanguageModel(languages, *(Frequencies([tuple(r) for r in rows.collect()], languages)
+                                      for rows in (known, ngrams)))
 
 
 def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
