@@ -4,22 +4,27 @@ All traversals are semi-naive: each round joins only the pairs found in the prev
 frontier) to the edge list, removes pairs already known, and stops when nothing new appears. The
 number of rounds is the longest shortest path, not the data size. Every round is written as a
 table in the shared checkpoint folder, so plans stay short and a lost executor re-reads the last
-round.
+round. These tables and the edge list are bucketed by the columns they are joined on, so that a round
+shuffles only its own pairs, never the edges or the pairs of earlier rounds.
 Frontier-to-edge joins go through ``salted_join``, because a hub node is the join key of a large
 share of the frontier.
 """
 
 from __future__ import annotations
 
+import math
+import uuid
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linesmith.operators.components import connected_components
-from linesmith.operators.skew import HotKeys, hot_keys, salted_join
+from linesmith.operators.skew import HotKeys, hot_keys, hot_rows, salted_join
 from linesmith.session import checkpoint_root, remove_scratch, scratch_path
 
+#: Edges for which the traversals' tables get one more bucket, up to the most.
+EDGES_PER_BUCKET, MOST_BUCKETS = 50_000, 10_000
 
 # DuckDB SQL over ``edges`` (the parsed child-parent rows), stating what the traversals return.
 # Recursive CTEs keyed by the pair keep only the shortest generation found so far.
@@ -115,44 +120,80 @@ def union_all(parts: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), parts)
 
 
-def _expand(seed: DataFrame, step, key: list[str], join_key: str) -> DataFrame:
-    """Semi-naive fixpoint: rounds of ``step(frontier, round_no, hot)`` minus all known rows.
+class BucketedTable:
+    """Rows that joins on ``keys`` read where they lie, saved one round after the other.
 
-    Each round's new rows are written once as their own table; the result is the union of those
-    tables, so known rows are never rewritten. One job per round counts the new rows and finds the
-    frontier's hot ``join_key`` values for the next round's salted join.
+    The files are in the checkpoint folder and stay. Until the block ends, the session's catalog names
+    them as a table, through which Spark knows the buckets.
     """
-    frontier, _ = save_round(seed)
-    hot = hot_keys(frontier, [join_key])
-    parts = [frontier]
-    round_no = 1
-    while hot.rows:
-        round_no += 1
-        found = step(frontier, round_no, hot)
-        fresh, _ = save_round(found.join(union_all(parts).select(*key), key, "left_anti"))
-        hot = hot_keys(fresh, [join_key])
-        if not hot.rows:
-            break
-        parts.append(fresh)
-        frontier = fresh
-    return union_all(parts)
+
+    def __init__(self, spark: SparkSession, keys: list[str], buckets: int):
+        self.spark, self.keys, self.buckets = spark, keys, buckets
+        self.path, self.name = scratch_path(spark, "graph-rounds"), f"linesmith_{uuid.uuid4().hex}"
+
+    def __enter__(self) -> BucketedTable:
+        return self
+
+    def __exit__(self, *_) -> None:
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
+
+    def deal(self, df: DataFrame, keys: list[str] | None = None) -> DataFrame:
+        """``df`` shuffled to match the buckets, by its columns ``keys`` if they have other names."""
+        return df.repartition(self.buckets, *(keys or self.keys))
+
+    def add(self, df: DataFrame, round_no: int = 1) -> DataFrame:
+        """Save rows dealt to the buckets, and read them back."""
+        (df.withColumn("_ls_round", F.lit(round_no)).write.mode("append").format("parquet")
+         .partitionBy("_ls_round").bucketBy(self.buckets, *self.keys).option("path", self.path)
+         .saveAsTable(self.name))
+        return self.spark.table(self.name).where(F.col("_ls_round") == round_no).drop("_ls_round")
+
+    def unknown(self, df: DataFrame) -> DataFrame:
+        """The rows of ``df``, one for each key, whose keys have not been saved."""
+        known = self.spark.table(self.name).select(*self.keys)
+        return self.deal(df).dropDuplicates(self.keys).join(known, self.keys, "left_anti").select(df.columns)
+
+
+def bucket_count(edges: int) -> int:
+    return min(max(math.ceil(edges / EDGES_PER_BUCKET), 1), MOST_BUCKETS)
+
+
+def frontier_hot_keys(frontier: DataFrame, key: str) -> HotKeys:
+    """Hot keys of a round's rows; a round with no more rows than a cold key may have has none."""
+    rows = frontier.count()
+    return hot_keys(frontier, [key]) if rows > hot_rows(frontier.sparkSession) else HotKeys({}, rows)
+
+
+def _expand(seed: DataFrame, e: DataFrame, edge_key: str, step, key: list[str], join_key: str) -> DataFrame:
+    """Semi-naive fixpoint: rounds of ``step(joined, round_no)`` minus all known rows.
+
+    ``joined`` holds the last round's rows with the edges whose ``edge_key`` is their ``join_key``.
+    """
+    spark, edge_hot = e.sparkSession, hot_keys(e, [edge_key])
+    buckets = bucket_count(edge_hot.rows)
+    with BucketedTable(spark, [edge_key], buckets) as edges, BucketedTable(spark, key, buckets) as reached:
+        e = edges.add(edges.deal(e))
+        frontier, round_no = reached.add(reached.deal(seed)), 1
+        while (hot := frontier_hot_keys(frontier, join_key)).rows:
+            round_no += 1
+            if not hot.pieces and not edge_hot.pieces:
+                frontier = edges.deal(frontier, [join_key])
+            joined = salted_join(frontier, e, [(join_key, edge_key)], left_hot=hot, right_hot=edge_hot)
+            frontier = reached.add(reached.unknown(step(joined, round_no)), round_no)
+    return spark.read.schema(seed.schema).parquet(reached.path).select(seed.columns)
 
 
 def ancestor_closure(edges: DataFrame, child: str = "child", parent: str = "parent") -> DataFrame:
     """Every (node, ancestor) reachable by one or more edges, with the fewest edges between."""
     checkpoint_root(edges.sparkSession)
     e, _ = save_round(edge_set(edges, child, parent))
-    e_hot = hot_keys(e, ["_ls_c"])
 
-    def step(frontier: DataFrame, gen: int, hot: HotKeys) -> DataFrame:
-        joined = salted_join(frontier.select("node", F.col("ancestor").alias("_ls_mid")), e,
-                             [("_ls_mid", "_ls_c")], left_hot=hot, right_hot=e_hot)
-        return (joined.select("node", F.col("_ls_p").alias("ancestor")).distinct()
-                .withColumn("generations", F.lit(gen)))
+    def step(joined: DataFrame, round_no: int) -> DataFrame:
+        return joined.select("node", F.col("_ls_p").alias("ancestor"), F.lit(round_no).alias("generations"))
 
     seed = e.select(F.col("_ls_c").alias("node"), F.col("_ls_p").alias("ancestor"),
                     F.lit(1).alias("generations"))
-    return _expand(seed, step, ["node", "ancestor"], "ancestor")
+    return _expand(seed, e, "_ls_c", step, ["node", "ancestor"], "ancestor")
 
 
 def cycle_edges(edges: DataFrame, child: str = "child", parent: str = "parent") -> DataFrame:
@@ -225,17 +266,13 @@ def root_ancestors(edges: DataFrame, child: str = "child", parent: str = "parent
     e, _ = save_round(edge_set(edges, child, parent))
     roots = _roots(e)
 
-    e_hot = hot_keys(e, ["_ls_p"])
-
-    def step(frontier: DataFrame, _: int, hot: HotKeys) -> DataFrame:
-        joined = salted_join(e, frontier.select(F.col("node").alias("_ls_x"), "root"),
-                             [("_ls_p", "_ls_x")], left_hot=e_hot, right_hot=hot)
-        return joined.select(F.col("_ls_c").alias("node"), "root").distinct()
+    def step(joined: DataFrame, _: int) -> DataFrame:
+        return joined.select(F.col("_ls_c").alias("node"), "root")
 
     # Children of a root hold that root.
-    seed = (salted_join(e, roots, [("_ls_p", "_ls_n")], how="left_semi", left_hot=e_hot)
+    seed = (salted_join(e, roots, [("_ls_p", "_ls_n")], how="left_semi")
             .select(F.col("_ls_c").alias("node"), F.col("_ls_p").alias("root")))
-    return _expand(seed, step, ["node", "root"], "node")
+    return _expand(seed, e, "_ls_p", step, ["node", "root"], "node")
 
 
 def generation_depth(edges: DataFrame, child: str = "child", parent: str = "parent") -> DataFrame:
@@ -248,16 +285,11 @@ def generation_depth(edges: DataFrame, child: str = "child", parent: str = "pare
     nodes = (e.select(F.col("_ls_c").alias("node"))
              .unionByName(e.select(F.col("_ls_p").alias("node"))).distinct())
 
-    e_hot = hot_keys(e, ["_ls_p"])
-
-    def step(frontier: DataFrame, round_no: int, hot: HotKeys) -> DataFrame:
-        joined = salted_join(e, frontier.select(F.col("node").alias("_ls_x")),
-                             [("_ls_p", "_ls_x")], left_hot=e_hot, right_hot=hot)
-        return (joined.select(F.col("_ls_c").alias("node")).distinct()
-                .withColumn("depth", F.lit(round_no - 1)))
+    def step(joined: DataFrame, round_no: int) -> DataFrame:
+        return joined.select(F.col("_ls_c").alias("node"), F.lit(round_no - 1).alias("depth"))
 
     seed = _roots(e).select(F.col("_ls_n").alias("node"), F.lit(0).alias("depth"))
-    settled = _expand(seed, step, ["node"], "node")
+    settled = _expand(seed, e, "_ls_p", step, ["node"], "node")
     return nodes.join(settled, "node", "left").select("node", F.col("depth").cast("int"))
 
 

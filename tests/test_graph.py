@@ -109,3 +109,33 @@ def test_hub_nodes_split_by_salting(spark):
         _check(spark, edges)
     finally:
         spark.conf.unset(HOT_ROWS_CONF)
+
+
+def test_rounds_shuffle_only_new_pairs(spark, monkeypatch):
+    shuffles = []
+    save = graph.BucketedTable.add
+
+    def add(table, df, round_no=1):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        shuffles.append((round_no, plan.count("Exchange hashpartitioning")))
+        return save(table, df, round_no)
+
+    monkeypatch.setattr(graph.BucketedTable, "add", add)
+    monkeypatch.setattr(graph, "EDGES_PER_BUCKET", 1)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        df = _edge_df(spark, {("a", "b"), ("b", "c"), ("c", "d"), ("d", "e")})
+        assert graph.ancestor_closure(df).count() == 10
+        assert graph.root_ancestors(df).count() == 4
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    # Once by the node that meets the edges, once by the pair that meets the known ones.
+    later = [count for round_no, count in shuffles if round_no > 1]
+    assert later and set(later) == {2}
+
+
+def test_no_edges_give_no_pairs(spark):
+    df = spark.createDataFrame([(None, "a"), ("b", None)], "child string, parent string")
+    assert graph.ancestor_closure(df).collect() == []
+    assert graph.root_ancestors(df).collect() == []
+    assert graph.generation_depth(df).collect() == []
