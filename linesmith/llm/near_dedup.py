@@ -10,17 +10,19 @@ same in every sample that holds it, and at first each document is compared only
 shares most samples with, so a group of copies costs as many comparisons as it has members. Rounds
 with several other picks follow between documents still apart, as long as many comparisons succeed.
 What is left then shares samples across classes, as texts from one template do. There every pair that
-has enough shingles in common is compared: such texts share one of their rarest shingles.
+may have enough shingles in common is compared. The rarest shingle that two texts share tells how many
+they can share at most, which rules out nearly all pairs of a template before they are formed.
 """
 
 from __future__ import annotations
 
+import math
 from bisect import bisect_left
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linesmith.llm.words import mix, ngrams, split_words, text_chunks
@@ -34,8 +36,6 @@ SAMPLES, SAMPLE_SIZE = 24, 5
 LATER_PICKS = 8
 #: Share of similar pairs from which another such round is worth it; the rest is compared in full.
 FRUITFUL = 0.1
-#: Shingles are counted in this many buckets to tell rare ones.
-COUNT_BITS = 18
 _MULTIPLIERS = mix(np.arange(1, SAMPLES + 1, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -125,70 +125,65 @@ def _candidates(apart: DataFrame, seeds: range) -> DataFrame:
             .groupBy(F.col("text_hash").alias("a"), F.col("pick.b").alias("b")).agg(F.count("*").alias("n")))
 
 
-def _buckets(shingles: np.ndarray) -> np.ndarray:
-    return (shingles >> np.uint64(64 - COUNT_BITS)).astype(np.int64)
+def _common_shingles(texts: DataFrame) -> DataFrame:
+    """``text_hash``, ``class``, ``size``, ``shingle`` and ``reach`` of shingles that several classes have.
 
-
-def _rare_shingles(texts: DataFrame) -> DataFrame:
-    """``text_hash``, ``class``, ``size``, ``shingle`` and ``rarest`` of each text's rarest shingles.
-
-    With all shingles in one order, two similar texts have one in common among the first of each: as
-    many as the longer text may lack, and in the shorter text only those marked ``rarest``.
+    All shingles are put in one order, the rarest first. If a shingle is the first that two texts share,
+    they share no more than either has from there on. ``reach`` is the size of the largest text that this
+    is enough for; shingles whose reach is below every similar text's size are left out.
     """
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(1 << COUNT_BITS, np.int64)
-        for chunk in text_chunks(batches, "text"):
-            words = split_words(chunk.column("text"))
-            counts += np.bincount(_buckets(labelled_shingles(words.hashes(), words.first)[0]),
-                                  minlength=len(counts))
-        used = np.flatnonzero(counts)
-        yield pa.record_batch([pa.array(used), pa.array(counts[used])], ["bucket", "n"])
-
-    rows = (texts.select("text").mapInArrow(count, "bucket long, n long").groupBy("bucket")
-            .agg(F.sum("n").alias("n")).toPandas())
-    counts = np.zeros(1 << COUNT_BITS, np.int64)
-    counts[rows.bucket] = rows.n
-    shared = texts.sparkSession.sparkContext.broadcast(counts)
-
-    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches, "text"):
             words = split_words(chunk.column("text"))
             shingles, first = labelled_shingles(words.hashes(), words.first)
             size = np.diff(first)
             doc = np.repeat(np.arange(len(size)), size)
-            order = np.lexsort((shingles, shared.value[_buckets(shingles)], doc))
-            rank = np.arange(len(order)) - first[doc]
-            # The margin keeps rounding from raising a whole number.
-            wide = size - np.ceil(SIMILARITY * size - 1e-6)
-            narrow = size - np.ceil(2 * SIMILARITY / (1 + SIMILARITY) * size - 1e-6)
-            keep = np.flatnonzero(rank <= wide[doc])
-            at = pa.array(doc[keep])
-            yield pa.record_batch(
-                [chunk.column("text_hash").take(at), chunk.column("class").take(at), pa.array(size[doc[keep]]),
-                 pa.array(shingles[order[keep]].view(np.int64)), pa.array(rank[keep] <= narrow[doc[keep]])],
-                ["text_hash", "class", "size", "shingle", "rarest"])
-
-    return texts.select("text_hash", "class", "text").mapInArrow(
-        pick, "text_hash long, class long, size long, shingle long, rarest boolean")
+            at = pa.array(doc)
+            yield pa.record_batch([chunk.column("text_hash").take(at), chunk.column("class").take(at),
+                                   pa.array(size[doc]), pa.array(shingles.view(np.int64))],
+                                  ["text_hash", "class", "size", "shingle"])
+
+    rows = _kept(texts.select("text_hash", "class", "text").mapInArrow(
+        shingle, "text_hash long, class long, size long, shingle long"), "shingles")
+    # Shingles of one class only come before all others, so they need no place in the order.
+    mixed = rows.groupBy("shingle").agg(F.min("class").alias("low"), F.max("class").alias("high"),
+                                        F.count("*").alias("n")).where("low < high").select("shingle", "n")
+    from_there_on = F.row_number().over(Window.partitionBy("text_hash").orderBy(F.desc("n"), F.desc("shingle")))
+    # The margin keeps rounding from lowering a whole number.
+    reach = F.floor(from_there_on * ((1 + SIMILARITY) / SIMILARITY) + 1e-6) - F.col("size")
+    return (rows.join(mixed, "shingle").withColumn("reach", reach).drop("n")
+            .where(F.col("reach") >= _least_similar_size("size")))
+
+
+def _least_similar_size(size: str) -> Column:
+    return F.ceil(F.col(size) * SIMILARITY - 1e-6)
+
+
+def _band(size: Column) -> Column:
+    """Sizes within about 2 % of each other share a band."""
+    return F.floor(F.log(size) / math.log(1.02))
 
 
 def _remaining(apart: DataFrame, texts: DataFrame) -> DataFrame:
     """All pairs ``(a, b)`` of texts from different classes with enough shingles in common to be similar."""
-    rare = _kept(_rare_shingles(apart.select("text_hash", "class").distinct().join(texts, "text_hash")),
-                 "rare-shingles")
-    mixed = rare.groupBy("shingle").agg(F.min("class").alias("low"), F.max("class").alias("high")).where(
-        "low < high").select("shingle")
-    # Members of one class stay together, so that they are not paired with one another.
-    members = rare.join(mixed, "shingle").groupBy("shingle", "class").agg(
-        F.collect_list(F.struct("text_hash", "size", "rarest")).alias("members"))
-    other = members.withColumnsRenamed({"class": "other_class", "members": "others"})
-    return (members.join(other, "shingle").where("class < other_class")
-            .select(F.explode("members").alias("x"), "others").select("x", F.explode("others").alias("y"))
-            .where("least(x.size, y.size) >= %s * greatest(x.size, y.size)" % SIMILARITY)
-            .where("x.rarest and x.size <= y.size or y.rarest and y.size <= x.size")
-            .select(F.greatest("x.text_hash", "y.text_hash").alias("a"),
-                    F.least("x.text_hash", "y.text_hash").alias("b")).distinct())
+    common = _kept(_common_shingles(apart.select("text_hash", "class").distinct().join(texts, "text_hash")),
+                   "common-shingles")
+
+    def members(rows: DataFrame, band: Column, side: str) -> DataFrame:
+        # Members of one class stay together, so that they are not paired with one another.
+        return rows.select("*", band.alias("band")).groupBy("shingle", "band", F.col("class").alias(f"{side}_class")).agg(
+            F.collect_list(F.struct("text_hash", "size", "reach")).alias(side), F.min("size").alias(f"{side}_least"),
+            F.max("size").alias(f"{side}_most"), F.max("reach").alias(f"{side}_reach"))
+
+    shorter = members(common.where("reach >= size"), _band(F.col("size")), "x")
+    longer = members(common, F.explode(F.sequence(_band(_least_similar_size("size")), _band(F.least("size", "reach")))), "y")
+    return (shorter.join(longer, ["shingle", "band"])
+            .where("x_class != y_class and x_least <= y_most and x_least <= y_reach and y_least <= x_reach")
+            .select(F.explode(F.expr("""flatten(transform(x, s -> transform(
+                filter(y, l -> s.size <= l.size and s.size <= l.reach and l.size <= s.reach),
+                l -> struct(greatest(s.text_hash, l.text_hash) as a, least(s.text_hash, l.text_hash) as b))))""")).alias("pair"))
+            .select("pair.a", "pair.b").distinct())
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:

@@ -130,6 +130,19 @@ def test_similar_texts_of_one_template_are_linked(spark):
     assert {r.doc_id: r.class_id for r in rows} == {i: i // 2 * 2 for i in range(2 * 169)}
 
 
+def test_a_text_is_not_paired_with_parts_of_it_that_differ_too_much(spark):
+    """Of the parts, each four fifths of the text, only the unchanged one is similar to it."""
+    whole = prose(7, 200).split()
+    texts = [whole, whole[:166]]
+    for i in range(20):
+        part = whole[:166] if i % 2 else whole[34:]
+        texts.append([*part[:50 + i], f"own{i}", *part[51 + i:100 + i], f"other{i}", *part[101 + i:]])
+    rows = spark.createDataFrame([(i, i, " ".join(text)) for i, text in enumerate(texts)],
+                                 "text_hash long, class long, text string")
+    pairs = near_dedup._remaining(rows.select("text_hash", "class"), rows.select("text_hash", "text")).collect()
+    assert [p.a for p in pairs if p.b == 0] == [1]
+
+
 def test_repeated_passages_go(docs, empty):
     first: dict[tuple, int] = {}
     rows = docs.collect()
