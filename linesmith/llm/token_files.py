@@ -30,7 +30,7 @@ from linesmith.llm.tokens import binary_column, word_tokenizer
 from linesmith.llm.words import text_chunks
 
 _HEADER, _HEADER_SIZE = "<4sIIQQQIQ", struct.calcsize("<4sIIQQQIQ")
-_MAGIC, _END = b"TIDS", b"\n"
+_MAGIC, _END = b"TID2", b"\n"
 #: Blocks hold about 4 MB of text each, so a file stays well below 100 MB.
 BLOCKS_PER_FILE = 32
 

@@ -189,6 +189,16 @@ def test_coder_round_trip(ids):
     assert np.array_equal(token_codec.decode(token_codec.encode(ids, 900), len(ids), 900), ids)
 
 
+def test_coder_learns_what_follows_two_ids():
+    ids = [1, 2]
+    while len(ids) < 40_000:
+        ids.append((3 * ids[-1] + 5 * ids[-2] + 1) % 31)
+    ids = np.array(ids, np.uint32)
+    coded = token_codec.encode(ids, 900)
+    assert len(coded) < len(ids) / 8  # their counts alone would take five bits an id
+    assert np.array_equal(token_codec.decode(coded, len(ids), 900), ids)
+
+
 def library_ids(text: str | None) -> list[int]:
     from tokenizers import Tokenizer
     return [*Tokenizer.from_file(TOKENIZER).encode(text or "", add_special_tokens=False).ids, 1]
